@@ -8,10 +8,15 @@ that store tables write under the shared folder the session names in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from casetally.plans import cases, derived, testing
-from casetally.sources.landing import Landing
+from casetally.plans import cases, derived, export, forecasts, quality, refresh, testing
+from casetally.schemas import CLEAN_DATA, DAYS_SINCE, STATES_DAILY_TESTS
+from casetally.session import shared_dir
+from casetally.sources.landing import COUNTER_TABLES, Landing
+from casetally.streaming import jobs as stream_jobs
 
 
 class Inputs:
@@ -53,14 +58,17 @@ class Inputs:
 
 
 def clean_data_rows(spark: SparkSession, root: str) -> DataFrame:
+    """clean_data computed from the landing folder, not stored."""
     return Inputs(spark, root).clean()
 
 
 def days_since_rows(spark: SparkSession, root: str) -> DataFrame:
+    """days_since computed from the landing folder, not stored."""
     return Inputs(spark, root).days()
 
 
 def states_daily_tests_rows(spark: SparkSession, root: str) -> DataFrame:
+    """states_daily_tests computed from the landing folder, not stored."""
     return Inputs(spark, root).tests()
 
 
@@ -267,3 +275,149 @@ def cases_vs_tests_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_days(spark: SparkSession, root: str) -> DataFrame:
     return testing.fill_missing_days(Inputs(spark, root).tests())
+
+
+# Quality reports ------------------------------------------------------------------
+
+
+def duplicate_series_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_series_keys(Inputs(spark, root).landing.raw_counters())
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    return quality.stale_series(Inputs(spark, root).tables)
+
+
+def negative_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_corrections(Inputs(spark, root).clean())
+
+
+def unknown_state_codes(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return quality.unknown_state_codes(inputs.tables, inputs.landing.feed(), inputs.landing.state_names())
+
+
+def tests_date_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tests_date_gaps(Inputs(spark, root).landing.feed())
+
+
+def feed_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_revisions(Inputs(spark, root).landing.feed())
+
+
+def counters_header_check(spark: SparkSession, root: str) -> DataFrame:
+    landing = Inputs(spark, root).landing
+    raw = landing.raw_counters()
+    return quality.counters_header_check({m: (COUNTER_TABLES[m], raw[m]) for m in raw})
+
+
+def locations_per_country_approx(spark: SparkSession, root: str) -> DataFrame:
+    conf = [t for t in Inputs(spark, root).tables if t.var_name == "conf"][0]
+    return quality.locations_per_country_approx(conf.frame)
+
+
+# Stored runs ----------------------------------------------------------------------
+
+
+def _store_root(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/casetally/tables"
+
+
+def clean_data(spark: SparkSession, root: str) -> DataFrame:
+    """Builds clean_data and stores it as a new snapshot; returns the stored rows."""
+    return refresh.store(spark, _store_root(spark), "clean_data", Inputs(spark, root).clean())
+
+
+def days_since(spark: SparkSession, root: str) -> DataFrame:
+    """Builds days_since and stores it as a new snapshot; returns the stored rows."""
+    return refresh.store(spark, _store_root(spark), "days_since", Inputs(spark, root).days())
+
+
+def states_daily_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Builds states_daily_tests and stores it as a new snapshot; returns the stored rows."""
+    return refresh.store(spark, _store_root(spark), "states_daily_tests", Inputs(spark, root).tests())
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run: rebuild and store the three derived tables; one row per table with its count."""
+    inputs = Inputs(spark, root)
+    return refresh.daily_refresh(spark, inputs.tables, inputs.landing.feed(), inputs.landing.state_names(),
+                                 _store_root(spark))
+
+
+def tests_feed_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts the landed feed into the stored current-records table of that feed and returns it."""
+    base, _ = _stream_dirs(spark, "feed_merge", root)
+    return refresh.merge_feed(spark, Inputs(spark, root).landing.feed(), base)
+
+
+def export_derived_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the derived tables, writes them as CSV folders and checks the read-back."""
+    inputs = Inputs(spark, root)
+    store_root = _store_root(spark)
+    clean = refresh.store(spark, store_root, "clean_data", inputs.clean())
+    days = refresh.store(spark, store_root, "days_since", derived.days_since(clean))
+    tests = refresh.store(spark, store_root, "states_daily_tests", inputs.tests())
+    return export.export_and_verify(spark, {
+        "clean_data": (clean, CLEAN_DATA),
+        "days_since": (days, DAYS_SINCE),
+        "states_daily_tests": (tests, STATES_DAILY_TESTS),
+    }, f"{shared_dir(spark)}/casetally/csv")
+
+
+# Forecasts ------------------------------------------------------------------------
+
+
+def confirmed_forecast_fixed(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.confirmed_forecast_fixed(Inputs(spark, root).clean())
+
+
+def holt_forecast_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.holt_forecast_by_area(Inputs(spark, root).clean())
+
+
+def confirmed_forecast_auto(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.confirmed_forecast_auto(Inputs(spark, root).clean())
+
+
+def area_forecast_auto(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.area_forecast_auto(Inputs(spark, root).clean())
+
+
+# Latest dates ---------------------------------------------------------------------
+
+
+def latest_report_date(spark: SparkSession, root: str) -> DataFrame:
+    """The latest date of clean_data and of states_daily_tests, with its coverage."""
+    inputs = Inputs(spark, root)
+    return derived.latest_report_date(inputs.tables, inputs.tests())
+
+
+# Streams --------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Sink and checkpoint folders of a stream, one pair per landing folder."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    base = f"{shared_dir(spark)}/casetally/streams/{name}-{tag}"
+    return base, f"{base}/_checkpoint"
+
+
+def counters_stream_long(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the landed wide tables into a long table of location, metric, date and count."""
+    base, checkpoint = _stream_dirs(spark, "counters_long", root)
+    sources = {m: (root, f"{t}.parquet") for m, t in COUNTER_TABLES.items()}
+    return stream_jobs.counters_stream_long(spark, sources, f"{base}/data", checkpoint)
+
+
+def tests_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps a stored current-records table of the feed up to date as records land."""
+    base, checkpoint = _stream_dirs(spark, "tests_merge", root)
+    return stream_jobs.tests_stream_merge(spark, root, "state_tests.parquet", base, checkpoint)
+
+
+def tests_stream_state_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running latest testing totals per state from the feed read as a stream."""
+    base, checkpoint = _stream_dirs(spark, "tests_totals", root)
+    return stream_jobs.tests_stream_state_totals(spark, root, "state_tests.parquet",
+                                                 f"{root.rstrip('/')}/state_names.parquet", base, checkpoint)

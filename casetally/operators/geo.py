@@ -76,15 +76,21 @@ def area_centroids(ids: DataFrame, home: str = HOME, weight: str | None = None)
         "long",
         *([F.col(weight).alias("_w")] if weight else []),
     )
+    # Means are summed as exact decimals, so they do not depend on the order in
+    # which partial sums meet: reruns give bit-identical centroids.
+    def exact(c: str) -> Column:
+        return F.col(c).cast("decimal(38,18)")
+
     if weight:
         def mean(c: str) -> Column:
-            num = F.sum(F.col(c) * F.col("_w"))
+            num = F.sum(exact(c) * F.col("_w"))
             den = F.sum(F.when(F.col(c).isNotNull(), F.col("_w")))
-            return F.try_divide(num, den)
+            return F.try_divide(num, den).cast("double")
         keyed = keyed.where(F.col("_w") > 0)
-        aggs = [mean("lat").alias("state_lat"), mean("long").alias("state_long")]
     else:
-        aggs = [F.avg("lat").alias("state_lat"), F.avg("long").alias("state_long")]
+        def mean(c: str) -> Column:
+            return F.avg(exact(c)).cast("double")
+    aggs = [mean("lat").alias("state_lat"), mean("long").alias("state_long")]
     return keyed.groupBy("area", "scope").agg(*aggs)
 
 
@@ -109,16 +115,19 @@ def attach_coordinates(df: DataFrame, places: DataFrame, on: str = "state", key:
     return df.join(p, F.col(on) == F.col("_place_key"), "left").drop("_place_key")
 
 
-def locate(wide: DataFrame, lookup: DataFrame, centroids: DataFrame, home: str = HOME,
-           keep: Sequence[str] = ()) -> DataFrame:
+def locate(wide: DataFrame, lookup: DataFrame, centroids: DataFrame, home: str = HOME) -> DataFrame:
     """Adds city, final_state, scope, state_lat and state_long to wide rows.
 
     Works on wide rows (one per location) so the joins touch a small fraction
     of the long rows they later expand into.
     """
-    flagged = wide.withColumn("city", contains_flag("region")) \
-        .withColumn("_code", F.when((F.col("country") == F.lit(home)) & (F.col("city") == 1), region_code("region")))
-    decoded = decode_lookup(flagged, "_code", lookup, "_decoded").drop("_code")
-    resolved = decoded.withColumn("final_state", resolve_area("country", "region", "_decoded", home)) \
-        .withColumn("scope", home_scope("country", home)).drop("_decoded")
+    at_home = F.col("country") == F.lit(home)
+    flagged = wide.select("*", contains_flag("region").alias("city"))
+    flagged = flagged.select("*", F.when(at_home & (F.col("city") == 1), region_code("region")).alias("_code"))
+    decoded = decode_lookup(flagged, "_code", lookup, "_decoded")
+    resolved = decoded.select(
+        *[c for c in wide.columns], "city",
+        resolve_area("country", "region", "_decoded", home).alias("final_state"),
+        home_scope("country", home).alias("scope"),
+    )
     return attach_centroids(resolved, centroids)

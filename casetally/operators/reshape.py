@@ -108,3 +108,47 @@ def explode_series(df: DataFrame, keep: Sequence[str | Column], date_columns: Se
         empty = F.array().cast("array<struct<date:date,var:bigint,new_cases_t0:bigint,new_cases_t1:bigint>>")
         return df.select(*keep, F.inline(empty))
     return df.select(*keep, F.inline(F.array(*structs)))
+
+
+def explode_packed(df: DataFrame, keep: Sequence[str | Column], days: Sequence[dt.date],
+                   dates: Iterable[dt.date] | None = None, values: str = "vals") -> DataFrame:
+    """Long rows out of a packed series: ``keep`` columns plus date, var and both changes.
+
+    ``values`` is an array of the row's values on ``days`` (in day order). The
+    change on a day is its value minus the previous element's (``new_cases_t0``),
+    and the change one element earlier (``new_cases_t1``); either is 0 where
+    undefined. ``dates`` keeps only some days; the array must then hold the two
+    days before each of them.
+    """
+    zero = F.lit(0).cast("bigint")
+    vals = F.col(values)
+    days = list(days)
+    consecutive = bool(days) and all((b - a).days == 1 for a, b in zip(days, days[1:]))
+    day_arr = None if consecutive else F.expr(date_array_sql(days))
+
+    def day_of(i):
+        # Consecutive days are the first day plus the position: no lookup per element.
+        return F.date_add(F.lit(days[0]), i) if consecutive else F.get(day_arr, i)
+
+    def point(x, i):
+        prev = F.get(vals, i - 1)
+        prev2 = F.get(vals, i - 2)
+        return F.struct(
+            day_of(i).alias("date"),
+            x.alias("var"),
+            F.coalesce(x - prev, zero).alias("new_cases_t0"),
+            F.coalesce(prev - prev2, zero).alias("new_cases_t1"),
+        )
+
+    points = F.transform(vals, point)
+    if dates is not None:
+        wanted = F.expr(date_array_sql(sorted(set(dates))))
+        points = F.filter(points, lambda p: F.array_contains(wanted, p["date"]))
+    return df.select(*keep, F.inline(points))
+
+
+def date_array_sql(days: Sequence[dt.date]) -> str:
+    """SQL for a literal array of dates (one expression however many days)."""
+    if not days:
+        return "CAST(array() AS array<date>)"
+    return "array(" + ", ".join(f"DATE'{d.isoformat()}'" for d in days) + ")"

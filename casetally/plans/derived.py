@@ -21,13 +21,13 @@ states_daily_tests
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.geo import area_centroids, decode_lookup, locate
-from casetally.operators.reshape import explode_series, union_all
+from casetally.operators.reshape import explode_packed, union_all
 from casetally.operators.series import periods_since_threshold
 from casetally.functions.scalar import strip_text
 from casetally.schemas import CLEAN_DATA, HOME
@@ -67,36 +67,38 @@ def latest_date(tables: Sequence[CounterTable]) -> dt.date | None:
 
 
 def clean_data(tables: Sequence[CounterTable], lookup: DataFrame, home: str = HOME,
-               dates: Iterable[dt.date] | None = None) -> DataFrame:
+               dates: Iterable[dt.date] | Mapping[str, Iterable[dt.date]] | None = None) -> DataFrame:
     """The long, located table of all metrics with daily changes (schema ``CLEAN_DATA``).
 
-    ``dates`` limits the output to some days, reading only the date columns they
-    and their two preceding days need; centroids still come from every row.
+    ``dates`` limits the output to some days (or, as a mapping, to some days per
+    metric), reading only the date columns they and their two preceding days
+    need; centroids still come from every row.
     """
     tables = list(tables)
     centroids = centroids_of(tables, home)
-    wanted = None if dates is None else set(dates)
     parts = []
     for t in tables:
-        cols = list(t.date_columns)
-        if wanted is not None:
-            idx = {i for i, (_, d) in enumerate(cols) if d in wanted}
-            needed = {j for i in idx for j in (i, i - 1, i - 2) if j >= 0}
-            frame = t.frame.select(*ID_NAMES, *[cols[j][0] for j in sorted(needed)])
+        if isinstance(dates, Mapping):
+            wanted = set(dates.get(t.var_name, ()))
+            if not wanted:
+                continue
         else:
-            frame = t.frame
-        located = locate(frame, lookup, centroids, home)
+            wanted = None if dates is None else set(dates)
+        packed, days = t.packed(wanted)
+        located = locate(packed, lookup, centroids, home)
         spread = needs_spread(t)
         if spread:
             located = located.repartition(spread)
-        long = explode_series(
+        long = explode_packed(
             located,
             [F.col("country"), F.col("final_state"), F.lit(t.var_name).alias("var_name"), F.col("region"),
              F.col("lat"), F.col("long"), F.col("city"), F.col("state_lat"), F.col("state_long")],
-            cols,
+            days,
             wanted,
         )
         parts.append(long.select(*CLEAN_COLUMNS))
+    if not parts:
+        return tables[0].frame.sparkSession.createDataFrame([], CLEAN_DATA)
     return union_all(parts)
 
 
@@ -138,3 +140,34 @@ def states_daily_tests(feed: DataFrame, lookup: DataFrame, threshold: float = 10
         "daily_new_tst_rcrd", "daily_new_tst_rcrd_t1", "daily_new_positive", "daily_new_positive_t1",
         "full_state", offset.alias("days_since_100"),
     )
+
+
+def latest_report_date(tables: Sequence[CounterTable], tests: DataFrame) -> DataFrame:
+    """Latest date, rows on it and series missing on it, for clean_data and states_daily_tests.
+
+    For clean_data the day comes from the headers; the rows on it and the
+    series without a value on it come from the wide rows' latest column, so no
+    long rows are built. A series is (region, country, var_name), null region a value.
+    """
+    latest = latest_date(tables)
+    series = []
+    for t in tables:
+        col = dict((d, c) for c, d in t.date_columns).get(latest)
+        has = F.col(f"`{col}`").isNotNull() if col else F.lit(False)
+        series.append(t.frame.select("region", "country", F.lit(t.var_name).alias("var_name"),
+                                     F.lit(col is not None).alias("_on"), has.alias("_has")))
+    per_series = union_all(series).groupBy("region", "country", "var_name").agg(
+        F.sum(F.col("_on").cast("bigint")).alias("_rows"), F.max("_has").alias("_has"))
+    clean_row = per_series.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows_on_latest"),
+        F.count_if(~F.col("_has")).alias("series_missing"),
+    ).select(F.lit("clean_data").alias("source"), F.lit(latest).cast("date").alias("latest_date"),
+             "rows_on_latest", "series_missing")
+    last = tests.agg(F.max("date")).scalar()
+    per_state = tests.groupBy("state").agg(F.count_if(F.col("date") == last).alias("_n"))
+    tests_row = per_state.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_on_latest"),
+        F.count_if(F.col("_n") == 0).alias("series_missing"),
+    ).select(F.lit("states_daily_tests").alias("source"), last.alias("latest_date"),
+             "rows_on_latest", "series_missing")
+    return clean_row.unionByName(tests_row)

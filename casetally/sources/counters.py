@@ -60,6 +60,11 @@ class HeaderLayout:
         return all((b - a).days == 1 for a, b in zip(self.dates, self.dates[1:]))
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def header_layout(columns: Sequence[str]) -> HeaderLayout:
     ids = tuple(columns[:ID_COLUMNS])
     rest = tuple(columns[ID_COLUMNS:])
@@ -95,6 +100,22 @@ class CounterTable:
     def with_frame(self, frame: DataFrame) -> CounterTable:
         return CounterTable(self.var_name, frame, self.date_columns)
 
+    def packed(self, dates=None) -> tuple[DataFrame, list[dt.date]]:
+        """Id columns plus one array column ``vals`` of the day values, and the days it holds.
+
+        Packing the days into one column keeps later joins and plans narrow.
+        ``dates`` keeps only the columns those days and their two preceding
+        days need.
+        """
+        cols = list(self.date_columns)
+        if dates is not None:
+            wanted = set(dates)
+            idx = [i for i, (_, d) in enumerate(cols) if d in wanted]
+            keep = sorted({j for i in idx for j in (i, i - 1, i - 2) if j >= 0})
+            cols = [cols[j] for j in keep]
+        vals = f"array({', '.join(quote(c) for c, _ in cols)})" if cols else "CAST(array() AS array<bigint>)"
+        return self.frame.selectExpr(*ID_NAMES, f"{vals} AS vals"), [d for _, d in cols]
+
 
 def as_counter_table(df: DataFrame, var_name: str) -> CounterTable:
     """Binds a wide DataFrame: ids by position, every later column a day.
@@ -109,14 +130,20 @@ def as_counter_table(df: DataFrame, var_name: str) -> CounterTable:
     if len(set(layout.dates)) != len(layout.dates):
         raise ValueError(f"{var_name}: a date appears in two headers")
     pairs = tuple(sorted(zip(layout.date_columns, layout.dates), key=lambda p: p[1]))
+    types = dict(df.dtypes)
     region, country, lat, lon = layout.id_columns
-    frame = df.select(
-        F.col(f"`{region}`").cast("string").alias("region"),
-        F.col(f"`{country}`").cast("string").alias("country"),
-        F.col(f"`{lat}`").cast("double").alias("lat"),
-        F.col(f"`{lon}`").cast("double").alias("long"),
-        *[F.col(f"`{c}`").try_cast("double").cast("bigint").alias(c) if dict(df.dtypes)[c] == "string"
-          else F.col(f"`{c}`").cast("bigint").alias(c) for c, _ in pairs],
+
+    # One SQL projection for all columns: a wide table has hundreds of them.
+    def count_expr(c: str) -> str:
+        cast = f"CAST(TRY_CAST({quote(c)} AS DOUBLE) AS BIGINT)" if types[c] == "string" else f"CAST({quote(c)} AS BIGINT)"
+        return f"{cast} AS {quote(c)}"
+
+    frame = df.selectExpr(
+        f"CAST({quote(region)} AS STRING) AS region",
+        f"CAST({quote(country)} AS STRING) AS country",
+        f"CAST({quote(lat)} AS DOUBLE) AS lat",
+        f"CAST({quote(lon)} AS DOUBLE) AS long",
+        *[count_expr(c) for c, _ in pairs],
     )
     return CounterTable(var_name, frame, pairs)
 
@@ -129,7 +156,7 @@ def needs_spread(table: CounterTable) -> int:
     enough partitions and are left alone.
     """
     cores = table.frame.sparkSession.sparkContext.defaultParallelism
-    return cores if table.frame.rdd.getNumPartitions() < cores else 0
+    return cores if table.frame.select("region").rdd.getNumPartitions() < cores else 0
 
 
 def read_counters(spark: SparkSession, path: str, var_name: str, fmt: str = "parquet") -> CounterTable:
