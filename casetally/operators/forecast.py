@@ -72,79 +72,72 @@ GRID = np.round(np.arange(0.05, 1.0, 0.05), 2)
 SEASON = 7
 
 
-def _sse_level(y: np.ndarray, a: float):
-    level, sse, e_all = y[0], 0.0, []
-    for v in y[1:]:
+def _level_fit(y):
+    """Simple exponential smoothing for every alpha of the grid at once."""
+    a = GRID
+    level = np.full(len(a), y[0])
+    errs = np.empty((len(y) - 1, len(a)))
+    for t, v in enumerate(y[1:]):
         e = v - level
-        level += a * e
-        e_all.append(e)
-    return level, np.asarray(e_all)
-
-
-def _fit_level(y):
-    best = None
-    for a in GRID:
-        level, e = _sse_level(y, a)
-        sse = float(np.sum(e * e))
-        if best is None or sse < best[0]:
-            best = (sse, a, level, e)
-    sse, a, level, e = best
+        level = level + a * e
+        errs[t] = e
+    sse = np.sum(errs * errs, axis=0)
+    k = int(np.argmin(sse))
+    best_a, best_level, e = a[k], level[k], errs[:, k]
 
     def forecast(h):
         var = np.mean(e * e) if len(e) else np.nan
-        factor = 1 + np.array([np.sum([(a ** 2) for _ in range(k - 1)]) for k in h])
-        return np.full(len(h), level), var * factor
-    return "level", 1, sse, len(e), forecast
-
-
-def _fit_trend(y):
-    best = None
-    for a in GRID:
-        for b in GRID:
-            if b > a:
-                continue
-            level, trend, errs = y[0], 0.0, np.empty(len(y) - 1)
-            for i, v in enumerate(y[1:]):
-                e = v - level - trend
-                level += trend + a * e
-                trend += b * e
-                errs[i] = e
-            sse = float(np.sum(errs * errs))
-            if best is None or sse < best[0]:
-                best = (sse, a, b, level, trend, errs)
-    sse, a, b, level, trend, e = best
+        return np.full(len(h), best_level), var * (1 + (h - 1) * best_a ** 2)
+    return "level", 1, float(sse[k]), len(e), forecast
+
+
+def _trend_fit(y):
+    """Holt's additive trend for every (alpha, beta <= alpha) pair of the grid at once."""
+    aa, bb = np.meshgrid(GRID, GRID, indexing="ij")
+    keep = bb <= aa
+    a, b = aa[keep], bb[keep]
+    level, trend = np.full(len(a), y[0]), np.zeros(len(a))
+    errs = np.empty((len(y) - 1, len(a)))
+    for t, v in enumerate(y[1:]):
+        e = v - level - trend
+        level = level + trend + a * e
+        trend = trend + b * e
+        errs[t] = e
+    sse = np.sum(errs * errs, axis=0)
+    k = int(np.argmin(sse))
+    ba, bb_, bl, bt, e = a[k], b[k], level[k], trend[k], errs[:, k]
 
     def forecast(h):
         var = np.mean(e * e) if len(e) else np.nan
-        factor = np.array([1 + sum((a + b * j) ** 2 for j in range(1, k)) for k in h])
-        return level + h * trend, var * factor
-    return "trend", 2, sse, len(e), forecast
-
-
-def _fit_season(y, m=SEASON):
-    best = None
-    season0 = y[:m] - np.mean(y[:m])
-    for a in GRID[::2]:
-        for g in GRID[::2]:
-            level, season, errs = float(np.mean(y[:m])), season0.copy(), np.empty(len(y) - m)
-            for i, v in enumerate(y[m:]):
-                s = season[i % m]
-                e = v - level - s
-                level += a * e
-                season[i % m] = s + g * e
-                errs[i] = e
-            sse = float(np.sum(errs * errs))
-            if best is None or sse < best[0]:
-                best = (sse, a, g, level, season.copy(), errs)
-    sse, a, g, level, season, e = best
-    n = len(y)
+        factor = np.array([1 + sum((ba + bb_ * j) ** 2 for j in range(1, int(n))) for n in h])
+        return bl + h * bt, var * factor
+    return "trend", 2, float(sse[k]), len(e), forecast
+
+
+def _season_fit(y, m=SEASON):
+    """Additive weekly season with a level, for every (alpha, gamma) pair of the grid at once."""
+    aa, gg = np.meshgrid(GRID, GRID, indexing="ij")
+    a, g = aa.ravel(), gg.ravel()
+    level = np.full(len(a), float(np.mean(y[:m])))
+    season = np.tile((y[:m] - np.mean(y[:m]))[:, None], (1, len(a)))
+    errs = np.empty((len(y) - m, len(a)))
+    for t, v in enumerate(y[m:]):
+        s = season[t % m]
+        e = v - level - s
+        level = level + a * e
+        season[t % m] = s + g * e
+        errs[t] = e
+    sse = np.sum(errs * errs, axis=0)
+    k = int(np.argmin(sse))
+    ba, bg, bl, bs, e = a[k], g[k], level[k], season[:, k], errs[:, k]
+    n = len(y) - m
 
     def forecast(h):
         var = np.mean(e * e) if len(e) else np.nan
-        idx = [(n - m + k - 1) % m for k in h]
-        factor = np.array([1 + (k - 1) * a * a + (g * (1 - a)) ** 2 * ((k - 1) // m) for k in h])
-        return level + season[idx], var * factor
-    return "season", 2 + m, sse, len(e), forecast
+        idx = [(n + int(j) - 1) % m for j in h]
+        factor = np.array([1 + (j - 1) * ba * ba + (bg * (1 - ba)) ** 2 * ((j - 1) // m) for j in h])
+        return bl + bs[idx], var * factor
+    return "season", 2 + m, float(sse[k]), len(e), forecast
 
 
 def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
@@ -154,9 +147,9 @@ def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
     if len(y) < 2:
         value = float(y[0]) if len(y) else np.nan
         return "level", np.full(horizon, value), np.full(horizon, np.nan)
-    fits = [_fit_level(y), _fit_trend(y)]
+    fits = [_level_fit(y), _trend_fit(y)]
     if len(y) >= 2 * SEASON:
-        fits.append(_fit_season(y))
+        fits.append(_season_fit(y))
     best = None
     for name, k, sse, n, forecast in fits:
         aic = n * math.log(max(sse, 1e-12) / n) + 2 * k if n > 0 else math.inf

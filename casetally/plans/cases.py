@@ -139,7 +139,7 @@ def top_total_areas(clean, country=HOME, selection=None, n=LEADERBOARD_SIZE, lat
 def daily_change_all_metrics(clean: DataFrame, country: str = HOME, start: dt.date = DAILY_CHANGE_START) -> DataFrame:
     """Daily new counts with confirmed, deaths and recovered added together, from ``start`` on.
 
-    Adding different metrics together is what the original dashboard shows.
+    Adding different metrics together is how the dashboard has always shown this chart.
     """
     rows = filter_since(filter_member(clean, "country", country), "date", start)
     return rows.groupBy("date").agg(sum_or_null("new_cases_t0").alias("new_cases_t0"))
@@ -152,7 +152,7 @@ def trend_all_metrics(clean: DataFrame, country: str = HOME) -> DataFrame:
 
 
 def total_all_rows(clean: DataFrame, country: str = HOME) -> DataFrame:
-    """Sum of every cumulative value of a country over all dates and metrics, as the original sheet shows."""
+    """Sum of every cumulative value of a country over all dates and metrics, as the dashboard sheet shows it."""
     return filter_member(clean, "country", country).agg(sum_or_null("var").alias("var"))
 
 
@@ -168,9 +168,10 @@ def aligned_growth_all_countries(days: DataFrame, lo: int = -4, hi: int = 40) ->
     """Every country aligned on its day 100, with the number of countries at each offset."""
     rows = filter_range(filter_member(days, "var_name", "conf"), "days_since_100", lo, hi)
     sums = rows.groupBy("country", "days_since_100").agg(sum_or_null("var").alias("var"))
-    per_offset = sums.groupBy("days_since_100").agg(F.count_distinct("country").alias("countries"))
-    return sums.join(per_offset, "days_since_100").select(
-        "country", "days_since_100", "var", log_measure("var").alias("log_var"), "countries")
+    # One row per (country, offset), so the rows of an offset count its countries.
+    countries = F.count(F.lit(1)).over(Window.partitionBy("days_since_100"))
+    return sums.select("country", "days_since_100", "var", log_measure("var").alias("log_var"),
+                       countries.alias("countries"))
 
 
 def case_reports(clean: DataFrame, country: str = HOME, selection: Iterable | None = None,

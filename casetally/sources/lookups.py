@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from casetally.schemas import STATE_NAMES, STATE_PLACES
 
-# The default state lookup, state name to two-letter code, as the original
-# reporting project used it. It keeps that project's quirks: DC is written
-# "Washington, D.C.", AS is "America Samoas" and Guam is absent.
+# The default state lookup, state name to two-letter code, for callers without a
+# lookup table. Its quirks are kept on purpose so results stay comparable with
+# earlier runs: DC is written "Washington, D.C.", AS is "America Samoas" and
+# Guam is absent.
 DEFAULT_STATE_CODES = {
     "Alabama": "AL", "Alaska": "AK", "Arizona": "AZ", "Arkansas": "AR",
     "California": "CA", "Colorado": "CO", "Connecticut": "CT", "Delaware": "DE",

@@ -62,3 +62,37 @@ def test_merge_order_and_replay_do_not_matter(spark, scratch):
         again = refresh.merge_feed(spark, batch(order[2:]), root).collect()
         assert sorted(again) == sorted(one)
     assert len(one) == 4
+
+
+def test_wide_csv_and_json_feed_readers(spark, scratch):
+    import json
+    import os
+
+    from casetally.plans import derived
+    from casetally.sources.counters import read_counters
+    from casetally.sources.feed import read_feed_json
+    from casetally.sources.lookups import default_state_names
+
+    os.makedirs(f"{scratch}/wide")
+    # made-up counters in the raw feed layout: M/D/YY headers, quoted regions with commas
+    with open(f"{scratch}/wide/conf.csv", "w") as fh:
+        fh.write('Province/State,Country/Region,Lat,Long,1/22/20,1/23/20,1/24/20\n'
+                 '"King County, WA",US,48,-122,1,2,30\n'
+                 'Washington,US,47,-121,0,40,70\n'
+                 ',"Korea, South",36,128,99,,150\n')
+    table = read_counters(spark, f"{scratch}/wide/conf.csv", "conf", fmt="csv")
+    clean = derived.clean_data([table], default_state_names(spark))
+    rows = clean.where("region = 'King County, WA'").orderBy("date").collect()
+    assert [r.new_cases_t0 for r in rows] == [0, 1, 28]
+    assert {r.final_state for r in rows} == {"Washington"}
+    korea = clean.where("country = 'Korea, South'").orderBy("date").collect()
+    assert [r.var for r in korea] == [99, None, 150]
+    # made-up feed payload: one JSON array of records
+    with open(f"{scratch}/feed.json", "w") as fh:
+        json.dump([{"state": "NY", "date": 20200301, "positive": 20, "total": 100,
+                    "dateChecked": "2020-03-01T21:13:00Z"},
+                   {"state": "NY", "date": 20200302, "positive": None, "total": 180, "extra": 1}], fh)
+    fed = read_feed_json(spark, f"{scratch}/feed.json")
+    tests = derived.states_daily_tests(fed, default_state_names(spark)).orderBy("date").collect()
+    assert [r.daily_new_tst_rcrd for r in tests] == [None, 80]
+    assert tests[0].dateChecked == dt.datetime(2020, 3, 1, 21, 13)
