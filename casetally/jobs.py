@@ -48,7 +48,8 @@ class Inputs:
         return derived.clean_data(self.tables, self.landing.state_names(), dates=[latest]), latest
 
     def days(self) -> DataFrame:
-        return derived.days_since(self.clean())
+        """days_since, summed on the wide rows rather than on expanded long rows."""
+        return derived.days_since_from_counters(self.tables)
 
     def tests(self) -> DataFrame:
         return derived.states_daily_tests(self.landing.feed(), self.landing.state_names())

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.geo import area_centroids, decode_lookup, locate
-from casetally.operators.reshape import explode_packed, union_all
+from casetally.operators.reshape import date_array_sql, explode_packed, union_all
 from casetally.operators.series import periods_since_threshold
 from casetally.functions.scalar import strip_text
 from casetally.schemas import CLEAN_DATA, HOME
-from casetally.sources.counters import ID_NAMES, CounterTable, needs_spread
+from casetally.sources.counters import ID_NAMES, CounterTable, needs_spread, quote
 from casetally.sources.feed import current_records, parse_feed
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_DATA.fields]
@@ -171,3 +171,38 @@ def latest_report_date(tables: Sequence[CounterTable], tests: DataFrame) -> Data
     ).select(F.lit("states_daily_tests").alias("source"), last.alias("latest_date"),
              "rows_on_latest", "series_missing")
     return clean_row.unionByName(tests_row)
+
+
+def country_day_totals(tables: Sequence[CounterTable]) -> DataFrame:
+    """clean_data's var summed per country, date and metric, computed on the wide rows.
+
+    Equal to ``clean.groupBy("country", "date", "var_name").agg(sum("var"))``
+    with all-null groups as 0, but each wide row is added into its country's
+    per-day sums once instead of being expanded into one long row per day
+    first. The sums combine partially before their shuffle, so a country
+    holding many rows still sends one partial row per task.
+    """
+    parts = []
+    for t in tables:
+        if not t.date_columns:
+            continue
+        names = [f"_s{i}" for i in range(len(t.date_columns))]
+        sums = t.frame.groupBy("country").agg(
+            *[F.expr(f"coalesce(sum({quote(c)}), 0)").alias(n) for (c, _), n in zip(t.date_columns, names)])
+        packed = sums.selectExpr("country", f"array({', '.join(names)}) AS vals")
+        days = [d for _, d in t.date_columns]
+        exploded = packed.select("country", F.posexplode("vals").alias("_i", "var"))
+        consecutive = all((b - a).days == 1 for a, b in zip(days, days[1:]))
+        day = (F.date_add(F.lit(days[0]), F.col("_i")) if consecutive
+               else F.element_at(F.expr(date_array_sql(days)), F.col("_i") + 1))
+        parts.append(exploded.select("country", day.alias("date"), F.lit(t.var_name).alias("var_name"),
+                                     F.col("var").cast("bigint").alias("var")))
+    return union_all(parts)
+
+
+def days_since_from_counters(tables: Sequence[CounterTable], threshold: float = 100) -> DataFrame:
+    """days_since computed from the wide tables directly (see ``country_day_totals``)."""
+    totals = country_day_totals(tables)
+    offset = periods_since_threshold(["country", "var_name"], "date", "var", threshold,
+                                     where=F.col("var_name") == F.lit("conf"))
+    return totals.select("country", "date", "var_name", "var", offset.alias("days_since_100"))
