@@ -7,8 +7,6 @@ as ``"King County, WA"``), or else the region as written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

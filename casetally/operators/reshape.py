@@ -70,46 +70,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, list(frames))
 
 
-def series_columns(date_columns: Sequence[tuple[str, dt.date]], dates: Iterable[dt.date] | None = None) -> list[Column]:
-    """Per-day structs of a wide series row: date, var and its last two daily changes.
-
-    ``date_columns`` pairs each column with its day, in day order. The change on
-    a day is its value minus the previous day's (``new_cases_t0``) and the change
-    one day earlier (``new_cases_t1``); either is 0 where it is undefined: on the
-    first days, or where a value is null. The changes come from neighbouring
-    columns of the same row, so no window or shuffle is needed. ``dates`` limits
-    the result to some days; their changes still use the days before them.
-    """
-    wanted = None if dates is None else set(dates)
-    zero = F.lit(0).cast("bigint")
-    out = []
-    for i, (name, day) in enumerate(date_columns):
-        if wanted is not None and day not in wanted:
-            continue
-        cur = F.col(f"`{name}`")
-        prev = F.col(f"`{date_columns[i - 1][0]}`") if i >= 1 else None
-        prev2 = F.col(f"`{date_columns[i - 2][0]}`") if i >= 2 else None
-        t0 = F.coalesce(cur - prev, zero) if prev is not None else zero
-        t1 = F.coalesce(prev - prev2, zero) if prev2 is not None else zero
-        out.append(F.struct(
-            F.lit(day).alias("date"),
-            cur.alias("var"),
-            t0.alias("new_cases_t0"),
-            t1.alias("new_cases_t1"),
-        ))
-    return out
-
-
-def explode_series(df: DataFrame, keep: Sequence[str | Column], date_columns: Sequence[tuple[str, dt.date]],
-                   dates: Iterable[dt.date] | None = None) -> DataFrame:
-    """Wide series rows to long rows: ``keep`` columns plus date, var and both changes."""
-    structs = series_columns(date_columns, dates)
-    if not structs:
-        empty = F.array().cast("array<struct<date:date,var:bigint,new_cases_t0:bigint,new_cases_t1:bigint>>")
-        return df.select(*keep, F.inline(empty))
-    return df.select(*keep, F.inline(F.array(*structs)))
-
-
 def explode_packed(df: DataFrame, keep: Sequence[str | Column], days: Sequence[dt.date],
                    dates: Iterable[dt.date] | None = None, values: str = "vals") -> DataFrame:
     """Long rows out of a packed series: ``keep`` columns plus date, var and both changes.

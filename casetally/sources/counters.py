@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ID_COLUMNS = 4
 ID_NAMES = ("region", "country", "lat", "long")

@@ -9,8 +9,6 @@ nothing. Runs use ``availableNow``: process everything landed so far, then stop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
