@@ -56,6 +56,9 @@ def query(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_body(dep)}\n)" for dep in order)
+    recursive = re.match(r"WITH\s+RECURSIVE\s", body, re.IGNORECASE)
+    if recursive:
+        return f"WITH RECURSIVE {ctes},\n{body[recursive.end():].lstrip()}"
     if re.match(r"WITH\s", body, re.IGNORECASE):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

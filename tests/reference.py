@@ -47,7 +47,7 @@ def same_multiset(left, right):
     for r in extra_a:
         cands = pool.get(key(r), [])
         hit = next((c for c in cands if all(
-            math.isclose(x, y, abs_tol=2e-6) if isinstance(x, float) and isinstance(y, float) else x == y
+            math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6) if isinstance(x, float) and isinstance(y, float) else x == y
             for x, y in zip(r, c))), None)
         if hit is None:
             return False
