@@ -75,3 +75,24 @@ def test_stale_and_negative_reports(spark):
     drops = {(r.region, r.date, r.drop) for r in quality.negative_corrections(clean).collect()}
     assert drops == {("King County, WA", dt.date(2020, 1, 25), 5), (None, dt.date(2020, 1, 24), 2)}
     assert quality.stale_series(tables).count() == 0
+
+
+def test_fingerprint_sees_moved_nulls(spark):
+    from casetally.plans.incremental import null_safe_hash
+
+    df = spark.createDataFrame([(None, 5), (5, None)], "a int, b int")
+    hashes = {r.h for r in df.select(null_safe_hash("a", "b").alias("h")).collect()}
+    assert len(hashes) == 2
+
+
+def test_incremental_store_sees_a_moved_null(spark, scratch):
+    lookup = default_state_names(spark)
+    base = wide_tables(spark, ("conf",))[0]
+    store = CleanDataStore(spark, f"{scratch}/moved")
+    store.update([base], lookup)
+    # made-up revision: Italy's null moves one day later, its non-null values unchanged
+    frame = base.frame.withColumn("1/24/20", F.when(F.col("country") == "Italy", F.lit(3)).otherwise(F.col("`1/24/20`")))\
+        .withColumn("1/25/20", F.when(F.col("country") == "Italy", F.lit(None).cast("bigint")).otherwise(F.col("`1/25/20`")))
+    revised = base.with_frame(frame)
+    assert store.update([revised], lookup)
+    assert sorted(store.read().collect()) == sorted(derived.clean_data([revised], lookup).collect())
