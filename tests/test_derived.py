@@ -123,3 +123,42 @@ def test_latest_revision_wins(spark):
     df = spark.createDataFrame([(s, d, p, None, None, None, None, t, c) for s, d, p, t, c in rows], FEED)
     out = derived.states_daily_tests(df, default_state_names(spark)).collect()
     assert len(out) == 1 and (out[0].positive, out[0].total) == (12, 120)
+
+
+def test_pair_selection_matches_nulls_and_ignores_repeats(clean):
+    picked = cases.selection_trend(clean, [("Italy", "Italy"), ("US", "Georgia"), ("US", "Georgia")])
+    rows = {(r.country, r.date): r.var for r in picked.collect()}
+    assert rows[("US", DAYS[-1])] == 5 and rows[("Italy", DAYS[0])] == 0
+    assert {c for c, _ in rows} == {"Italy", "US"}
+    assert cases.selection_trend(clean, []).count() == cases.selection_trend(clean).count()
+
+
+def test_null_area_selection(spark):
+    schema = "region string, country string, lat double, long double, `1/22/20` bigint"
+    # made-up home row with no region: its area is null and a None in the selection picks it
+    df = spark.createDataFrame([(None, "US", 1.0, 1.0, 7), ("Georgia", "US", 2.0, 2.0, 3)], schema)
+    from casetally.sources.counters import as_counter_table
+
+    clean = derived.clean_data([as_counter_table(df, "conf")], default_state_names(spark))
+    assert cases.total_confirmed(clean, selection=[None]).first()[0] == 7
+    assert cases.total_confirmed(clean, selection=[None, "Georgia"]).first()[0] == 10
+
+
+def test_drill_levels(clean):
+    rows = cases.drill_totals(clean).where("var_name = 'conf'").collect()
+    by = {(r.level, r.country, r.final_state): r.var for r in rows}
+    assert by[("all", None, None)] == 122 + 290 + 1 + 150 + 1 + 20
+    assert by[("country", "US", None)] == 122
+    assert by[("area", "US", "Washington")] == 115
+
+
+def test_dashboard_reports_all_run(spark, clean):
+    out = cases.case_reports(clean, "US", ["Washington"])
+    assert set(out) >= {"total_confirmed", "area_map", "top_new_areas", "growth_rate_trend"}
+    assert out["total_confirmed"].first()[0] == 115
+    assert out["area_map"].count() == 3
+    tests = derived.states_daily_tests(feed(spark), default_state_names(spark))
+    places = spark.createDataFrame([("NY", 43.0, -75.0)], "code string, lat double, long double")
+    t = testing.testing_reports(tests, places, ["NY"])
+    assert t["total_positive"].first()[0] == 200
+    assert t["positivity_map"].count() == 2
