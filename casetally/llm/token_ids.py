@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 700_000  # words that a worker keeps; it encodes further ones each time
+_REMEMBERED = 200_000  # words that a worker keeps; it encodes further ones each time
 
 # A space beside other white space, or white space at an end. Elsewhere every space begins a new token.
 _ODD_SPACE = re.compile(r"\s | \s|\A\s|\s\Z")
