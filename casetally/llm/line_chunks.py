@@ -66,11 +66,12 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     places = stored(texts.where("doc_id is not null").mapInArrow(keys, "doc_id long, line long, key long"))
-    firsts = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("at")).where("n > 1")
+    # written first, so that the join can split a key with very many places
+    firsts = stored(places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("at")).where("n > 1"))
     found = places.join(firsts, "key").select("doc_id", F.struct("line", "key", (F.struct("doc_id", "line") == F.col("at")).alias("first")).alias("row"))
     per_doc = found.groupBy("doc_id").agg(F.collect_list("row").alias("found"))
     texts_of = stored(texts.join(per_doc, "doc_id").mapInArrow(written, "doc_id long, line long, key long, first boolean, chunk string"))
-    first = texts_of.where("first").select("key", F.col("chunk").alias("same")).dropDuplicates(["key"])
+    first = stored(texts_of.where("first").groupBy("key").agg(F.min("chunk").alias("same")))
     same = texts_of.where("not first").join(first, "key").where("chunk = same")
     return same.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 

@@ -29,7 +29,7 @@ class Bands:
     """Compressed size over size, as (up to so many bytes, least, most) for whole texts."""
 
     whole: tuple[tuple[float, float, float], ...] = (
-        (128, 0.0, 9.0), (256, 0.35, 1.2), (1024, 0.38, 0.9), (4096, 0.36, 0.8), (16384, 0.33, 0.75), (float("inf"), 0.25, 0.75))
+        (128, 0.0, 99.0), (256, 0.35, 1.2), (1024, 0.38, 0.9), (4096, 0.36, 0.8), (16384, 0.33, 0.75), (float("inf"), 0.25, 0.75))
     chunk: int = 4096
     chunk_band: tuple[float, float] = (0.33, 0.75)
     odd_chunks: float = 0.25  # larger shares of chunks outside their band reject a text
@@ -37,7 +37,7 @@ class Bands:
 
     def keeps(self, data: bytes, compress) -> bool:
         least, most = next((low, high) for size, low, high in self.whole if len(data) <= size)
-        if not least * len(data) <= len(compress(data)) <= most * len(data):
+        if not least <= len(compress(data)) / max(1, len(data)) <= most:
             return False
         odd = count = 0
         for at in range(0, len(data) - self.chunk + 1, self.chunk):

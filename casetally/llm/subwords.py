@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_REMEMBERED = 500_000  # words that a worker keeps; it encodes further ones each time
+_REMEMBERED = 300_000  # words that a worker keeps; it encodes further ones each time
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NEVER = float("inf")
 
@@ -134,7 +134,7 @@ class Subwords:
         known = self._fits.get((left, right))
         if known is None:
             known = self._apart(self._right.get(left) or [(left, _NEVER)], self._left.get(right) or [(right, _NEVER)])
-            if len(self._fits) < 1_000_000:
+            if len(self._fits) < 400_000:
                 self._fits[left, right] = known
         return known
 
