@@ -152,11 +152,11 @@ def case_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_choices(spark: SparkSession, root: str) -> DataFrame:
-    return cases.country_choices(Inputs(spark, root).clean())
+    return cases.country_choices(Inputs(spark, root).tables)
 
 
 def record_counts(spark: SparkSession, root: str) -> DataFrame:
-    return cases.record_counts(Inputs(spark, root).clean())
+    return cases.record_counts(Inputs(spark, root).tables)
 
 
 def drill_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -385,6 +385,11 @@ def area_forecast_auto(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.area_forecast_auto(Inputs(spark, root).clean())
 
 
+def forecast_auto_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far the fixed and the automatic forecast miss each area's last 14 days."""
+    return forecasts.forecast_auto_accuracy(Inputs(spark, root).clean())
+
+
 # Latest dates ---------------------------------------------------------------------
 
 
@@ -407,18 +412,18 @@ def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 def counters_stream_long(spark: SparkSession, root: str) -> DataFrame:
     """Streams the landed wide tables into a long table of location, metric, date and count."""
     base, checkpoint = _stream_dirs(spark, "counters_long", root)
-    sources = {m: (root, f"{t}.parquet") for m, t in COUNTER_TABLES.items()}
+    sources = {m: stream_jobs.landing_place(spark, f"{root}/{t}.parquet") for m, t in COUNTER_TABLES.items()}
     return stream_jobs.counters_stream_long(spark, sources, f"{base}/data", checkpoint)
 
 
 def tests_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keeps a stored current-records table of the feed up to date as records land."""
     base, checkpoint = _stream_dirs(spark, "tests_merge", root)
-    return stream_jobs.tests_stream_merge(spark, root, "state_tests.parquet", base, checkpoint)
+    return stream_jobs.tests_stream_merge(spark, *stream_jobs.landing_place(spark, f"{root}/state_tests.parquet"), base, checkpoint)
 
 
 def tests_stream_state_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running latest testing totals per state from the feed read as a stream."""
     base, checkpoint = _stream_dirs(spark, "tests_totals", root)
-    return stream_jobs.tests_stream_state_totals(spark, root, "state_tests.parquet",
+    return stream_jobs.tests_stream_state_totals(spark, *stream_jobs.landing_place(spark, f"{root}/state_tests.parquet"),
                                                  f"{root.rstrip('/')}/state_names.parquet", base, checkpoint)

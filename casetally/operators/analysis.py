@@ -63,7 +63,7 @@ def filter_by_selection(df: DataFrame, selection: Iterable | None, on: str | Seq
     An empty or missing selection keeps every row. A single key becomes an IN
     filter that reaches the scan; key tuples become a left-semi join with the
     selection, which is a parameter list held by the caller and so small by
-    construction, broadcast to every task.
+    construction; Spark broadcasts it when its size allows.
     """
     if selection is None:
         return df
@@ -81,7 +81,7 @@ def filter_by_selection(df: DataFrame, selection: Iterable | None, on: str | Seq
     schema = ", ".join(f"`_sel_{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
     sel = spark.createDataFrame([tuple(t) for t in set(map(tuple, chosen))], schema)
     cond = [df[k].eqNullSafe(sel[f"_sel_{k}"]) for k in keys]
-    return df.join(F.broadcast(sel), cond, "left_semi")
+    return df.join(sel, cond, "left_semi")
 
 
 def sum_or_null(column: str) -> Column:
@@ -132,11 +132,6 @@ def single_value(column: str) -> Column:
     )
 
 
-def record_count(df: DataFrame, dims: Sequence[str], out: str = "records") -> DataFrame:
-    """Number of rows per group, repeats and null values included."""
-    return df.groupBy(*dims).agg(F.count(F.lit(1)).alias(out))
-
-
 def drill_totals(df: DataFrame, levels: Sequence[str], measures: Sequence[str], by: Sequence[str] = (),
                  level_names: Sequence[str] | None = None) -> DataFrame:
     """Totals at every level of a hierarchy in one aggregation (grouping sets).

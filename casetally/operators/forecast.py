@@ -88,7 +88,7 @@ def _level_fit(y):
     def forecast(h):
         var = np.mean(e * e) if len(e) else np.nan
         return np.full(len(h), best_level), var * (1 + (h - 1) * best_a ** 2)
-    return "level", 1, float(sse[k]), len(e), forecast
+    return "level", 1, e, forecast
 
 
 def _trend_fit(y):
@@ -111,7 +111,7 @@ def _trend_fit(y):
         var = np.mean(e * e) if len(e) else np.nan
         factor = np.array([1 + sum((ba + bb_ * j) ** 2 for j in range(1, int(n))) for n in h])
         return bl + h * bt, var * factor
-    return "trend", 2, float(sse[k]), len(e), forecast
+    return "trend", 2, e, forecast
 
 
 def _season_fit(y, m=SEASON):
@@ -137,7 +137,7 @@ def _season_fit(y, m=SEASON):
         idx = [(n + int(j) - 1) % m for j in h]
         factor = np.array([1 + (j - 1) * ba * ba + (bg * (1 - ba)) ** 2 * ((j - 1) // m) for j in h])
         return bl + bs[idx], var * factor
-    return "season", 2 + m, float(sse[k]), len(e), forecast
+    return "season", 2 + m, e, forecast
 
 
 def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
@@ -150,9 +150,11 @@ def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
     fits = [_level_fit(y), _trend_fit(y)]
     if len(y) >= 2 * SEASON:
         fits.append(_season_fit(y))
+    # All models are scored on the same days, and errors below rounding count alike in any unit.
+    n, least = min(len(e) for _, _, e, _ in fits), 1e-20 * (np.mean(y * y) or 1.0)
     best = None
-    for name, k, sse, n, forecast in fits:
-        aic = n * math.log(max(sse, 1e-12) / n) + 2 * k if n > 0 else math.inf
+    for name, k, e, forecast in fits:
+        aic = n * math.log(max(float(np.mean(e[-n:] ** 2)), least)) + 2 * k
         if best is None or aic < best[0]:
             best = (aic, name, forecast)
     _, name, forecast = best
@@ -161,7 +163,7 @@ def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
 
 
 def auto_forecast_groups(series: DataFrame, keys: Sequence[str], horizon: int = 14) -> DataFrame:
-    """Fits ``fit_auto`` to every series in parallel (``applyInPandas``, one series per group).
+    """Fits ``fit_auto`` to every series in parallel; each series is one row, so nothing is shuffled.
 
     Input rows: keys, last_date and ys (a daily array, see ``daily_series``).
     Output: keys, date, estimate, lower, upper and the chosen model.
@@ -183,4 +185,4 @@ def auto_forecast_groups(series: DataFrame, keys: Sequence[str], horizon: int =
             return pd.DataFrame(columns=list(keys) + ["date", "estimate", "lower", "upper", "model"])
         return pd.concat(out, ignore_index=True)
 
-    return series.select(*keys, "last_date", "ys").groupBy(*keys).applyInPandas(fit, schema)
+    return series.select(*keys, "last_date", "ys").mapInPandas(lambda parts: map(fit, parts), schema)

@@ -26,14 +26,15 @@ from casetally.operators.analysis import (
     filter_since,
     latest_snapshot,
     ratio_of_sums,
-    record_count,
     single_value,
     sum_or_null,
     top_n,
     top_n_per_group,
 )
 from casetally.operators.series import periods_since_threshold
+from casetally.operators.reshape import union_all
 from casetally.schemas import HOME
+from casetally.sources.counters import CounterTable
 
 # Countries the aligned growth chart compares by default.
 ALIGNED_COUNTRIES = ("Australia", "China", "France", "Germany", "Iran", "Italy", "Japan", "Korea, South", "US")
@@ -216,14 +217,19 @@ def case_headlines(clean: DataFrame, country: str = HOME, selection: Iterable |
     ).select(latest_col.alias("latest_date"), "total_confirmed", "total_deaths", "total_recovered")
 
 
-def country_choices(clean: DataFrame) -> DataFrame:
-    """Every distinct country, exact text, with its row count."""
-    return clean.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
+def country_choices(tables: Sequence[CounterTable]) -> DataFrame:
+    """Every distinct country, exact text, with its number of long rows."""
+    return record_counts(tables).groupBy("country").agg(F.sum("records").alias("rows"))
 
 
-def record_counts(clean: DataFrame) -> DataFrame:
-    """Rows per country and metric, null values and repeats included."""
-    return record_count(clean, ["country", "var_name"], "records")
+def record_counts(tables: Sequence[CounterTable]) -> DataFrame:
+    """Long rows per country and metric, null values and repeats included.
+
+    Every wide row stands for one long row a day, so only the wide rows are counted.
+    """
+    return union_all([
+        t.frame.groupBy("country").agg((F.count(F.lit(1)) * len(t.dates)).alias("records"))
+        .select("country", F.lit(t.var_name).alias("var_name"), "records") for t in tables if t.dates])
 
 
 def drill_totals(clean: DataFrame, latest=None) -> DataFrame:

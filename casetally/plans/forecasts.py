@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.operators.analysis import filter_member
-from casetally.operators.forecast import auto_forecast_groups, daily_series, holt_forecast
+from casetally.operators.forecast import auto_forecast_groups, daily_series, fit_auto, holt_forecast, holt_state
 from casetally.plans.cases import confirmed_trend
 from casetally.schemas import HOME
 
@@ -60,3 +62,31 @@ def confirmed_forecast_auto(clean: DataFrame, country: str = HOME, horizon: int
 def area_forecast_auto(clean: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Automatic forecasts of every area's confirmed series, model chosen per series."""
     return auto_forecast_groups(area_confirmed_series(clean), AREA_KEYS, horizon)
+
+
+def forecast_auto_accuracy(clean: DataFrame, alpha: float = 0.5, beta: float = 0.25, horizon: int = HORIZON) -> DataFrame:
+    """Mean absolute error of the fixed and the automatic forecast over each area's last days.
+
+    Both see only the days before the last ``horizon`` ones. Shorter series have nulls.
+    """
+
+    @F.pandas_udf("mae double, model string")
+    def automatic(series: pd.Series) -> pd.DataFrame:
+        out = []
+        for ys in series:
+            if len(ys) > horizon:
+                model, estimates, _ = fit_auto(np.asarray(ys[:-horizon], dtype=float), horizon)
+                out.append((float(np.mean(np.abs(estimates - ys[-horizon:]))), model))
+            else:
+                out.append((None, None))
+        return pd.DataFrame(out, columns=["mae", "model"])
+
+    series = area_confirmed_series(clean)
+    long = F.size("ys") > horizon
+    before = F.slice("ys", 1, F.greatest(F.size("ys") - horizon, F.lit(1)))
+    fitted = series.select(*AREA_KEYS, "last_date", "ys", long.alias("long"), holt_state(before, alpha, beta).alias("s"), automatic("ys").alias("auto"))
+    missed = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.lit(0.0), lambda sum, h: sum + F.abs(
+        F.col("s.level") + h * F.col("s.trend") - F.get("ys", F.size("ys") - horizon + h - 1)))
+    return fitted.select(*AREA_KEYS, F.when(F.col("long"), F.date_sub("last_date", horizon - 1)).alias("held_out_from"),
+                         F.when(F.col("long"), F.round(missed / horizon, 6)).alias("holt_mae"), F.round("auto.mae", 6).alias("auto_mae"),
+                         F.col("auto.model").alias("auto_model"))

@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     if path:
         return str(path).rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):  # local-cluster has executors of its own
         raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
     app_id = spark.sparkContext.applicationId
     if app_id not in _LOCAL_FALLBACK:

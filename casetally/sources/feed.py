@@ -38,9 +38,14 @@ def feed_from_payloads(df: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def checked_at(c: Column | str) -> Column:
-    """``dateChecked`` text as a UTC timestamp; unparsable text gives null."""
-    text = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(text)
+    """``dateChecked`` text as a timestamp; text that is no full date and time gives null.
+
+    Text without a zone is UTC, whatever the session's zone.
+    """
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    full = text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}")
+    zoned = text.rlike(r"(Z|[+-]\d{1,2}(:?\d{2})?| [A-Za-z/_]+)$") & text.rlike(r":\d{2}.*(Z|[+-]|[A-Za-z])")
+    return F.when(full, F.try_to_timestamp(F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small text file through the cluster file system (overwriting)."""
     fs, hpath, jvm = _fs(spark, path)
@@ -84,9 +89,13 @@ class SnapshotTable:
         snaps = self.snapshots()
         return f"{self.path}/{snaps[-1]}" if snaps else None
 
+    def new_path(self) -> str:
+        """Where the next snapshot goes; it counts once the folder holds ``_SUCCESS``."""
+        return f"{self.path}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Writes ``df`` as a new snapshot and returns its path once committed."""
-        target = f"{self.path}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = self.new_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

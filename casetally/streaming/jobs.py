@@ -9,6 +9,9 @@ nothing. Runs use ``availableNow``: process everything landed so far, then stop.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +20,29 @@ from casetally.plans.refresh import COLUMNS, merge_feed
 from casetally.sources.counters import as_counter_table
 from casetally.sources.feed import COUNT_FIELDS, parse_feed
 from casetally.sources.lookups import read_state_names
-from casetally.sources.store import SnapshotTable
+from casetally.sources.store import SnapshotTable, exists, is_folder, list_dirs
 from casetally.functions.scalar import strip_text
 from casetally.operators.geo import decode_lookup
 
 LONG_COLUMNS = ["var_name", "region", "country", "lat", "long", "date", "var"]
+LONG_SCHEMA = "var_name string, region string, country string, lat double, long double, date date, var bigint"
+
+
+def landing_place(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder to watch and name filter for a table that is one Parquet file or a folder of them."""
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str, schema=None, max_files: int | None = None) -> DataFrame:
     """Parquet files matching ``pattern`` in ``folder``, read as a stream.
 
-    The schema is taken from the files already landed unless given.
+    The schema joins the columns of all files already landed unless given.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        schema = spark.read.option("pathGlobFilter", pattern).option("mergeSchema", "true").parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -45,17 +57,36 @@ def counters_long(stream: DataFrame, var_name: str) -> DataFrame:
     return long.select(*LONG_COLUMNS)
 
 
-def counters_stream_long(spark: SparkSession, sources: dict[str, tuple[str, str]], sink: str, checkpoint: str) -> DataFrame:
+def _by_header(spark: SparkSession, files: list[str], var_name: str) -> DataFrame:
+    """Long rows of wide files, each file bound by its own header, so later files may hold more days."""
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        headers.setdefault(tuple(spark.read.parquet(file).columns), []).append(file)
+    return union_all([counters_long(spark.read.parquet(*same), var_name) for same in headers.values()])
+
+
+def counters_stream_long(spark: SparkSession, sources: dict[str, tuple[str, str]], sink: str, checkpoint: str,
+                         max_files: int = 200) -> DataFrame:
     """Streams the wide tables (metric -> (folder, file pattern)) into a long Parquet table at ``sink``.
 
-    Returns the sink as a batch DataFrame once everything landed has been committed.
+    The stream tells which files are new; each batch of at most ``max_files`` is stored in a folder
+    of its own, named after the batch. A batch that runs again after a stop gets another folder,
+    and readers take one committed folder per batch, so no row is lost or doubled.
+    Returns the sink as a batch DataFrame once everything landed has been stored.
     """
-    streams = [counters_long(landed_stream(spark, folder, pattern), metric)
-               for metric, (folder, pattern) in sources.items()]
-    query = (union_all(streams).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
-    query.awaitTermination()
-    return spark.read.parquet(sink).select(*LONG_COLUMNS)
+    for metric, (folder, pattern) in sources.items():
+        def store(batch: DataFrame, batch_id: int, metric: str = metric) -> None:
+            files = [unquote(r[0]) for r in batch.select("file").distinct().collect()]
+            if files:
+                _by_header(spark, files, metric).write.parquet(f"{sink}/{metric}-{batch_id:09d}-{uuid.uuid4().hex}")
+
+        names = landed_stream(spark, folder, pattern, max_files=max_files).select(F.col("_metadata.file_path").alias("file"))
+        names.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint}/{metric}").trigger(
+            availableNow=True).start().awaitTermination()
+    committed = {name.rpartition("-")[0]: name for name in list_dirs(spark, sink) if exists(spark, f"{sink}/{name}/_SUCCESS")}
+    if not committed:
+        return spark.createDataFrame([], LONG_SCHEMA)
+    return spark.read.parquet(*[f"{sink}/{name}" for name in committed.values()]).select(*LONG_COLUMNS)
 
 
 def tests_stream_merge(spark: SparkSession, folder: str, pattern: str, store_root: str, checkpoint: str,

@@ -2,9 +2,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from casetally.operators.forecast import Z99, daily_series, fit_auto, holt_forecast
+from casetally.plans.forecasts import forecast_auto_accuracy
 
 
 def holt_brute(y, alpha, beta, horizon):
@@ -65,11 +65,34 @@ def test_holt_matches_brute_force_with_gaps_and_single_points(spark):
                 assert h1 == pytest.approx(h2)
 
 
-def test_bands_contain_estimate_and_auto_picks_a_model():
+def test_the_model_fits_the_series():
+    rng = np.random.default_rng(4)
+    days = np.arange(70)
+    noise = [fit_auto(100 + rng.normal(0, 5, 70))[0] for _ in range(20)]
+    assert noise.count("level") >= 16
+    weekly = 200 + 40 * np.sin(2 * np.pi * days / 7) + rng.normal(0, 2, 70)
+    assert fit_auto(weekly)[0] == "season"
+    assert fit_auto(3.0 * days + rng.normal(0, 0.5, 70))[0] == "trend"
+
+
+@pytest.mark.parametrize("unit", [1e-6, 1e-3, 1e6])
+def test_a_change_of_unit_changes_only_the_unit(unit):
     y = np.array([float(i * 3 + (i % 7) * 5) for i in range(60)])
     name, est, half = fit_auto(y, 14)
-    assert name in {"level", "trend", "season"}
-    assert len(est) == 14 and np.all(half >= 0)
+    again = fit_auto(y * unit, 14)
+    assert again[0] == name and np.allclose(again[1], est * unit) and np.allclose(again[2], half * unit) and np.all(half >= 0)
+
+
+def test_accuracy_compares_with_days_that_the_forecasts_never_saw(spark):
+    start = dt.date(2020, 3, 1)
+    rows = [("X", area, "conf", start + dt.timedelta(days=i), 10 * i + 5 * (i >= 26)) for area, n in (("long", 40), ("short", 14)) for i in range(n)]
+    clean = spark.createDataFrame(rows, "country string, final_state string, var_name string, date date, var bigint")
+    found = {r.final_state: r for r in forecast_auto_accuracy(clean).collect()}
+    estimates = [e for e, _ in holt_brute([10.0 * i for i in range(26)], 0.5, 0.25, 14)]
+    assert found["long"].held_out_from == start + dt.timedelta(days=26)
+    assert found["long"].holt_mae == pytest.approx(np.mean([abs(e - 10 * i - 5) for i, e in enumerate(estimates, 26)]), abs=1e-5)
+    assert found["long"].auto_model == "trend" and found["long"].auto_mae == pytest.approx(5, abs=0.5)
+    assert found["short"][2:] == (None, None, None, None)
 
 
 def test_daily_series_fills_zero(spark):

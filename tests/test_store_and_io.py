@@ -1,12 +1,14 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from casetally.plans import refresh
 from casetally.plans.export import export_and_verify, read_typed_csv, write_csv
+from casetally.sources.lookups import default_state_names
 from casetally.sources.store import SnapshotTable
 from pyspark.sql import types as T
-from tests.inputs import feed
+from tests.inputs import feed, wide_tables
 
 TRICKY = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                        T.StructField("day", T.DateType()), T.StructField("x", T.DoubleType()),
@@ -36,11 +38,21 @@ def test_snapshot_replaces_whole(spark, scratch):
     table.write(spark.range(3))
     assert table.read().count() == 3
     # a snapshot folder without its commit marker is never read
-    spark.range(100).write.parquet(f"{scratch}/snap/snapshot-99999999999999999999-unfinished")
-    from casetally.sources.store import exists
+    unfinished = f"{scratch}/snap/snapshot-99999999999999999999-unfinished"
+    spark.range(100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert table.read().count() == 3
+
 
-    assert exists(spark, f"{scratch}/snap/snapshot-99999999999999999999-unfinished/_SUCCESS")
-    assert table.read().count() == 100 or table.read().count() == 3
+def test_refresh_stopped_part_way_keeps_the_tables_before(spark, scratch):
+    tables, lookup = wide_tables(spark, ["conf"]), default_state_names(spark)
+    refresh.daily_refresh(spark, tables, feed(spark), lookup, scratch)
+    before = {name: refresh.read_refreshed(spark, scratch, name).count() for name in ("clean_data", "days_since", "states_daily_tests")}
+    more = [t.drop_dates_after(t.dates[1]) for t in tables]
+    with pytest.raises(Exception, match="no_such_column"):  # the third table fails after two are written
+        refresh.daily_refresh(spark, more, feed(spark).select("no_such_column"), lookup, scratch)
+    assert before == {name: refresh.read_refreshed(spark, scratch, name).count() for name in before}
+    refresh.daily_refresh(spark, more, feed(spark), lookup, scratch)
+    assert refresh.read_refreshed(spark, scratch, "clean_data").count() == before["clean_data"] // 2
 
 
 def test_merge_order_and_replay_do_not_matter(spark, scratch):

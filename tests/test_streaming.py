@@ -37,13 +37,20 @@ def test_feed_stream_restarts_and_matches_batch_merge(spark, scratch):
     assert (ny1.positive, ny1.total) == (25, 110)
 
 
-def test_counter_stream_appends_new_files_once(spark, scratch):
-    landing = f"{scratch}/wide"
-    os.makedirs(landing)
-    schema = "province_state string, country_region string, lat double, long double, d_2020_01_22 bigint, d_2020_01_23 bigint"
-    spark.createDataFrame([("A", "X", 1.0, 2.0, 1, 2)], schema).coalesce(1).write.parquet(f"{landing}/part1")
-    sources = {"conf": (f"{landing}/part1", "*.parquet")}
-    out = streams.counters_stream_long(spark, sources, f"{scratch}/sink", f"{scratch}/ckpt")
-    assert sorted((r.date.day, r.var) for r in out.collect()) == [(22, 1), (23, 2)]
-    out = streams.counters_stream_long(spark, sources, f"{scratch}/sink", f"{scratch}/ckpt")
-    assert out.count() == 2
+def test_counter_stream_takes_new_files_with_new_days(spark, scratch):
+    ids = "province_state string, country_region string, lat double, long double, d_2020_01_22 bigint, d_2020_01_23 bigint"
+    folder = f"{scratch}/wide.parquet"
+    spark.createDataFrame([("A", "X", 1.0, 2.0, 1, None)], ids).coalesce(1).write.parquet(folder)
+    run = lambda: sorted(((r.region, r.date.day, r.var) for r in streams.counters_stream_long(
+        spark, {"conf": streams.landing_place(spark, folder)}, f"{scratch}/sink", f"{scratch}/ckpt").collect()), key=str)
+    first = [("A", 22, 1), ("A", 23, None)]
+    assert run() == run() == first
+    spark.createDataFrame([("B", "X", 1.0, 2.0, 3, 4, 5)], ids + ", d_2020_01_24 bigint").coalesce(1).write.mode("append").parquet(folder)
+    assert run() == run() == [*first, ("B", 22, 3), ("B", 23, 4), ("B", 24, 5)]
+
+
+def test_landing_place_of_a_file_and_a_folder(spark, scratch):
+    spark.range(1).coalesce(1).write.parquet(f"{scratch}/t.parquet")
+    name = next(f for f in os.listdir(f"{scratch}/t.parquet") if f.endswith(".parquet"))
+    assert streams.landing_place(spark, f"{scratch}/t.parquet") == (f"{scratch}/t.parquet", "*.parquet")
+    assert streams.landing_place(spark, f"{scratch}/t.parquet/{name}") == (f"{scratch}/t.parquet", name)
