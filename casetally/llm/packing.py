@@ -22,7 +22,7 @@ from casetally.llm.token_ids import token_ids
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _SCHEMA = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")] + [("ids", pa.binary())])
 _ROWS = 20_000
-_MERGED = 256  # tasks whose open windows one merging task takes
+_MERGED = 32  # tasks whose open windows one merging task takes
 
 
 class Packer:
