@@ -141,7 +141,7 @@ def personal_data(docs: DataFrame, rounds: int = 2, support: int = 4, confidence
     new = each.where("kind is null").drop("kind").join(_discovered(edges, known, rounds, support, confidence), "value")
     added = new.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(f"array<{span}>"))))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {k}))").cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.join(added, "row", "left").select("doc_id", *counts, "base", spans.alias("spans"))
 
 
