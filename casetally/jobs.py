@@ -8,13 +8,16 @@ that store tables write under the shared folder the session names in
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casetally.plans import cases, derived, export, forecasts, quality, refresh, testing
+from casetally.plans import cases, dashboards, deliveries, derived, export, forecasts, quality, refresh, testing
 from casetally.schemas import CLEAN_DATA, DAYS_SINCE, STATES_DAILY_TESTS
 from casetally.session import shared_dir
+from casetally.sources.feed import feed_from_payloads
 from casetally.sources.landing import COUNTER_TABLES, Landing
 from casetally.streaming import jobs as stream_jobs
 
@@ -146,9 +149,28 @@ def aligned_growth_all_countries(spark: SparkSession, root: str) -> DataFrame:
     return cases.aligned_growth_all_countries(Inputs(spark, root).days())
 
 
+def _case_dashboard(spark: SparkSession, root: str, name: str, selections: DataFrame | None) -> tuple[DataFrame, dt.date | None]:
+    """All case reports, stored under ``name``, and the latest day. The shared input is stored first, so it is built once."""
+    inputs = Inputs(spark, root)
+    latest, latest_confirmed = derived.latest_date(inputs.tables), derived.latest_date([t for t in inputs.tables if t.var_name == "conf"])
+    days = refresh.store(spark, _store_root(spark), "area_days", dashboards.area_days(inputs.clean()))
+    reports = dashboards.case_dashboard(days, latest, latest_confirmed, selections)
+    return refresh.store(spark, _store_root(spark), name, reports), latest
+
+
 def case_reports(spark: SparkSession, root: str) -> DataFrame:
-    clean, latest = Inputs(spark, root).clean_latest()
-    return cases.case_headlines(clean, latest=latest)
+    """Computes and stores every case report for the home country; returns the headline figures."""
+    return dashboards.case_headlines(*_case_dashboard(spark, root, "case_dashboard", None))
+
+
+def area_selection_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every case report under each saved selection of areas."""
+    return _case_dashboard(spark, root, "area_selection_reports", Inputs(spark, root).landing.selections("cases"))[0]
+
+
+def weekly_average_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """New cases of every area with their seven-day mean and its growth."""
+    return cases.weekly_average_by_area(Inputs(spark, root).clean())
 
 
 def country_choices(spark: SparkSession, root: str) -> DataFrame:
@@ -248,8 +270,22 @@ def positivity_map(spark: SparkSession, root: str) -> DataFrame:
     return testing.positivity_map(inputs.tests(), inputs.landing.state_places())
 
 
+def _testing_dashboard(spark: SparkSession, root: str, name: str, selections: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """All testing reports, stored under ``name``, and the stored table that they share."""
+    landing = Inputs(spark, root).landing
+    tests = states_daily_tests(spark, root)
+    return refresh.store(spark, _store_root(spark), name, dashboards.testing_dashboard(tests, landing.state_places(), selections)), tests
+
+
 def testing_reports(spark: SparkSession, root: str) -> DataFrame:
-    return testing.testing_headlines(Inputs(spark, root).tests())
+    """Computes and stores every testing report; returns the headline figures."""
+    reports, tests = _testing_dashboard(spark, root, "testing_dashboard", None)
+    return dashboards.testing_headlines(reports, tests.agg(F.max("date")).scalar())
+
+
+def state_selection_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every testing report under each saved selection of states."""
+    return _testing_dashboard(spark, root, "state_selection_reports", Inputs(spark, root).landing.selections("tests"))[0]
 
 
 def leaderboard_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -339,6 +375,25 @@ def states_daily_tests(spark: SparkSession, root: str) -> DataFrame:
     return refresh.store(spark, _store_root(spark), "states_daily_tests", Inputs(spark, root).tests())
 
 
+def clean_data_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Builds clean_data from the landed CSV files and stores it; returns the stored rows."""
+    landing = Inputs(spark, root).landing
+    rows = deliveries.clean_data_from_files(landing.table("counter_files"), landing.state_names())
+    return refresh.store(spark, _store_root(spark), "clean_data_from_files", rows).select(*CLEAN_DATA.names)
+
+
+def states_daily_tests_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Builds states_daily_tests from the feed's successful answers and stores it; returns the stored rows."""
+    landing = Inputs(spark, root).landing
+    feed = feed_from_payloads(landing.table("feed_responses").where("status = 200"))
+    return refresh.store(spark, _store_root(spark), "states_daily_tests_from_responses", derived.states_daily_tests(feed, landing.state_names()))
+
+
+def active_cases_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Active cases and fatality rate of each country on the last day that all its metrics reach."""
+    return deliveries.active_cases_by_country(Inputs(spark, root).landing.table("counter_files"))
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: rebuild and store the three derived tables; one row per table with its count."""
     inputs = Inputs(spark, root)
@@ -427,3 +482,9 @@ def tests_stream_state_totals(spark: SparkSession, root: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "tests_totals", root)
     return stream_jobs.tests_stream_state_totals(spark, *stream_jobs.landing_place(spark, f"{root}/state_tests.parquet"),
                                                  f"{root.rstrip('/')}/state_names.parquet", base, checkpoint)
+
+
+def landed_files_stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Country totals per metric and day, kept current as CSV files of the counters land."""
+    base, checkpoint = _stream_dirs(spark, "file_totals", root)
+    return stream_jobs.landed_files_stream_totals(spark, *stream_jobs.landing_place(spark, f"{root}/counter_files.parquet"), base, checkpoint)

@@ -175,48 +175,6 @@ def aligned_growth_all_countries(days: DataFrame, lo: int = -4, hi: int = 40) ->
                        countries.alias("countries"))
 
 
-def case_reports(clean: DataFrame, country: str = HOME, selection: Iterable | None = None,
-                 latest=None) -> dict[str, DataFrame]:
-    """The case dashboard: every case report under one country and area selection.
-
-    The map ignores the selection. The shared input is filtered once; callers
-    running many reports may persist ``clean`` first.
-    """
-    return {
-        "total_confirmed": total_confirmed(clean, country, selection, latest),
-        "total_deaths": total_deaths(clean, country, selection, latest),
-        "total_recovered": total_recovered(clean, country, selection, latest),
-        "area_map": area_map(clean, country, latest),
-        "confirmed_trend": confirmed_trend(clean, country, selection),
-        "death_trend": death_trend(clean, country, selection),
-        "recovered_trend": recovered_trend(clean, country, selection),
-        "daily_new_confirmed": daily_new_confirmed(clean, country, selection),
-        "growth_rate_trend": growth_rate_trend(clean, country, selection),
-        "top_new_areas": top_new_areas(clean, country, selection, latest=latest),
-        "top_total_areas": top_total_areas(clean, country, selection, latest=latest),
-    }
-
-
-def case_headlines(clean: DataFrame, country: str = HOME, selection: Iterable | None = None, latest=None) -> DataFrame:
-    """The case dashboard's headline figures in one row: latest date and the three totals.
-
-    One pass: the latest-day rows of the country and selection are summed per
-    metric with conditional sums.
-    """
-    day = latest_snapshot(clean, "date", latest)
-    rows = scoped(day, country, selection)
-    latest_col = F.lit(latest).cast("date") if latest is not None else clean.agg(F.max("date")).scalar()
-
-    def metric_sum(m: str):
-        return F.sum(F.when(F.col("var_name") == m, F.col("var"))).cast("bigint")
-
-    return rows.agg(
-        metric_sum("conf").alias("total_confirmed"),
-        metric_sum("death").alias("total_deaths"),
-        metric_sum("recovered").alias("total_recovered"),
-    ).select(latest_col.alias("latest_date"), "total_confirmed", "total_deaths", "total_recovered")
-
-
 def country_choices(tables: Sequence[CounterTable]) -> DataFrame:
     """Every distinct country, exact text, with its number of long rows."""
     return record_counts(tables).groupBy("country").agg(F.sum("records").alias("rows"))
@@ -362,3 +320,16 @@ def first_day_over_threshold(days: DataFrame, threshold: float = 100) -> DataFra
         F.min(F.when(over, F.col("date"))).alias("first_date"),
         F.min(F.when(F.col("days_since_100") == 0, F.col("date"))).alias("zero_date"),
         F.count_if(over).alias("days_at_or_above"))
+
+
+def weekly_average_by_area(clean: DataFrame) -> DataFrame:
+    """Per area, metric and day: new cases, their mean over seven days and its growth over the week before.
+
+    The mean is null unless the area has a row on each of the seven days; corrections below zero count.
+    """
+    daily = clean.groupBy("country", "final_state", "var_name", "date").agg(sum_or_null("new_cases_t0").alias("new_cases"))
+    by_day = Window.partitionBy("country", "final_state", "var_name").orderBy(F.unix_date("date"))
+    week = by_day.rangeBetween(-6, 0)
+    averaged = daily.withColumn("average_7d", F.when(F.count(F.lit(1)).over(week) == 7, F.sum("new_cases").over(week) / 7))
+    before = F.max("average_7d").over(by_day.rangeBetween(-7, -7))
+    return averaged.withColumn("week_growth", safe_ratio(F.col("average_7d"), before))

@@ -67,26 +67,6 @@ def positivity_map(tests: DataFrame, places: DataFrame) -> DataFrame:
     return placed.select("state", "full_state", "positive", "positivity", "positivity_class", "lat", "long")
 
 
-def testing_reports(tests: DataFrame, places: DataFrame, selection: Iterable | None = None) -> dict[str, DataFrame]:
-    """The testing dashboard: every testing report under one state selection (the map ignores it)."""
-    return {
-        "positivity_trend": positivity_trend(tests, selection),
-        "top_testing_states": top_testing_states(tests, selection),
-        "total_positive": total_positive(tests, selection),
-        "total_tested": total_tested(tests, selection),
-        "positivity_map": positivity_map(tests, places),
-    }
-
-
-def testing_headlines(tests: DataFrame, selection: Iterable | None = None) -> DataFrame:
-    """The testing dashboard's headline figures: latest date, positives, tests and positivity."""
-    latest = tests.agg(F.max("date")).scalar()
-    day = filter_by_selection(tests.where(F.col("date") == latest), selection, "state")
-    sums = day.agg(sum_or_null("positive").alias("total_positive"), sum_or_null("total").alias("total_tested"))
-    return sums.select(latest.alias("latest_date"), "total_positive", "total_tested",
-                       safe_ratio("total_positive", "total_tested").alias("positivity"))
-
-
 def leaderboard_measures(board: DataFrame) -> DataFrame:
     """The testing leaderboard as measure name/value pairs, position kept for order."""
     stacked = stack_measures(board, ["position", "state"], ["new_tests", "positivity"])

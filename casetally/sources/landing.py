@@ -2,12 +2,15 @@
 
 Layout: ``counts_confirmed``, ``counts_deaths`` and ``counts_recovered`` (wide
 counters), ``state_tests`` (testing feed records), ``state_names`` (code
-lookup) and ``state_places`` (state map positions), each ``<name>.parquet``.
+lookup) and ``state_places`` (state map positions), each ``<name>.parquet``. Optional are
+``counter_files`` (CSV files of the counters), ``feed_responses`` (answers of the testing
+feed) and ``saved_selections`` (members chosen in the dashboards).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetally.sources.counters import CounterTable, read_counters
 from casetally.sources.feed import read_feed_parquet
@@ -46,3 +49,11 @@ class Landing:
 
     def state_places(self) -> DataFrame:
         return read_state_places(self.spark, self.path("state_places"))
+
+    def table(self, name: str) -> DataFrame:
+        """A landed table as it is."""
+        return self.spark.read.parquet(self.path(name))
+
+    def selections(self, dashboard: str) -> DataFrame:
+        """Saved selections of one dashboard: selection_id and member, one row per member."""
+        return self.table("saved_selections").where(F.col("dashboard") == dashboard).select("selection_id", "member")

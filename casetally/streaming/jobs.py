@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.operators.reshape import explode_packed, union_all
+from casetally.plans.deliveries import country_totals
 from casetally.plans.refresh import COLUMNS, merge_feed
 from casetally.sources.counters import as_counter_table
 from casetally.sources.feed import COUNT_FIELDS, parse_feed
@@ -138,3 +139,16 @@ def tests_stream_state_totals(spark: SparkSession, folder: str, pattern: str, lo
     return table.read(["state", "full_state", "date", "positive", "total"])
 
 
+def landed_files_stream_totals(spark: SparkSession, folder: str, pattern: str, store_root: str, checkpoint: str,
+                               name: str = "country_totals", max_files: int | None = None) -> DataFrame:
+    """Keeps country totals per metric and day current as CSV files of the counters land.
+
+    The checkpointed state holds one sum per country, metric and day, so later files may bring new days,
+    and a batch that runs again after a stop counts once. Each trigger stores all totals as one snapshot.
+    """
+    totals = country_totals(landed_stream(spark, folder, pattern, max_files=max_files))
+    table = SnapshotTable(spark, f"{store_root}/{name}")
+    query = (totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.write(batch))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.read(["country", "var_name", "date", "var", "reporting"])

@@ -150,15 +150,3 @@ def test_drill_levels(clean):
     assert by[("all", None, None)] == 122 + 290 + 1 + 150 + 1 + 20
     assert by[("country", "US", None)] == 122
     assert by[("area", "US", "Washington")] == 115
-
-
-def test_dashboard_reports_all_run(spark, clean):
-    out = cases.case_reports(clean, "US", ["Washington"])
-    assert set(out) >= {"total_confirmed", "area_map", "top_new_areas", "growth_rate_trend"}
-    assert out["total_confirmed"].first()[0] == 115
-    assert out["area_map"].count() == 3
-    tests = derived.states_daily_tests(feed(spark), default_state_names(spark))
-    places = spark.createDataFrame([("NY", 43.0, -75.0)], "code string, lat double, long double")
-    t = testing.testing_reports(tests, places, ["NY"])
-    assert t["total_positive"].first()[0] == 200
-    assert t["positivity_map"].count() == 2
