@@ -17,7 +17,8 @@ def rows_of(found, report, selection, columns):
 def test_case_reports_under_each_selection(spark):
     clean = derived.clean_data(wide_tables(spark, ("conf", "death", "recovered")), default_state_names(spark)).cache()
     chosen = spark.createDataFrame(SELECTIONS, "selection_id bigint, member string")
-    found = dashboards.case_dashboard(dashboards.area_days(clean), DAYS[-1], DAYS[-1], chosen).collect()
+    days = dashboards.area_days(clean).cache()
+    found = dashboards.case_dashboard(days, DAYS[-1], DAYS[-1], chosen).collect()
     for selection in {s for s, _ in SELECTIONS}:
         members = [m for s, m in SELECTIONS if s == selection]
         for name in ("total_confirmed", "total_deaths", "total_recovered", "confirmed_trend", "death_trend", "recovered_trend",
@@ -28,7 +29,7 @@ def test_case_reports_under_each_selection(spark):
     assert rows_of(found, "area_map", None, layer.columns) == sorted(map(tuple, layer.collect()), key=str)
     assert rows_of(found, "total_confirmed", 1, ["total_confirmed"]) == [(115,)]
     assert rows_of(found, "total_deaths", 3, ["total_deaths", "final_state"]) == [(None, None)]
-    everything = dashboards.case_dashboard(dashboards.area_days(clean), DAYS[-1], DAYS[-1])
+    everything = dashboards.case_dashboard(days, DAYS[-1], DAYS[-1])
     assert tuple(dashboards.case_headlines(everything, DAYS[-1]).first()) == (DAYS[-1], 122, 122, 122)
 
 
