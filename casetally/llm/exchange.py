@@ -26,12 +26,18 @@ def grouped(docs: DataFrame, *more) -> DataFrame:
 def packed(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on in the fewest bytes each; the first byte says how many."""
     most = int(values.max()) if len(values) else 0
-    width = next(w for w in (1, 2, 4, 8) if most < 1 << 8 * w)
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+    width = max(1, (most.bit_length() + 7) // 8)
+    whole = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
+    return bytes([width]) + whole[:, :width].tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+    width = data[0]
+    if width in (1, 2, 4, 8):
+        return np.frombuffer(data, f"<u{width}", offset=1)
+    whole = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
+    return whole.view("<u8").reshape(-1)
 
 
 def asked(group: int, ranges: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
