@@ -10,6 +10,7 @@ import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}  # texts that stand for one id of their own
 _REMEMBERED = 200_000  # words that a worker keeps; it encodes further ones each time
 
 # A space beside other white space, or white space at an end. Elsewhere every space begins a new token.
@@ -17,7 +18,7 @@ _ODD_SPACE = re.compile(r"\s | \s|\A\s|\s\Z")
 
 
 class TokenIds:
-    """Encodes texts to unsigned 32-bit ids; strings that look like special tokens are ordinary text."""
+    """Encodes texts to unsigned 32-bit ids; a special token written out in a text gets its own id."""
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
@@ -32,6 +33,9 @@ class TokenIds:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each."""
+        for special, own in SPECIAL.items():
+            if special in text:
+                return own.to_bytes(4, "little").join(map(self.encode, text.split(special)))
         if not text or _ODD_SPACE.search(text):
             return self._ids(text).tobytes()
         first, *rest = text.split(" ")
