@@ -3,7 +3,6 @@
 from casetally.functions.scalar import (
     compare_to_baseline,
     contains_flag,
-    day_key,
     format_measure,
     log_measure,
     parse_date,
@@ -16,7 +15,6 @@ from casetally.functions.scalar import (
 __all__ = [
     "compare_to_baseline",
     "contains_flag",
-    "day_key",
     "format_measure",
     "log_measure",
     "parse_date",

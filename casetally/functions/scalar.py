@@ -52,11 +52,6 @@ def strip_text(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def day_key(c: ColumnOrName) -> Column:
-    """The calendar day of a date or timestamp, as a date."""
-    return F.to_date(_col(c))
-
-
 def log_measure(c: ColumnOrName) -> Column:
     """Base-10 logarithm; null for zero, negative or null values."""
     value = _col(c)

@@ -52,11 +52,6 @@ def latest_snapshot(df: DataFrame, date_col: str = "date", latest=None) -> DataF
     return df.where(F.col(date_col) == F.lit(latest))
 
 
-def latest_in_context(df: DataFrame, context: Column, date_col: str = "date", latest=None) -> DataFrame:
-    """Rows of ``context`` on the latest date among the ``context`` rows."""
-    return latest_snapshot(df.where(context), date_col, latest)
-
-
 def filter_by_selection(df: DataFrame, selection: Iterable | None, on: str | Sequence[str]) -> DataFrame:
     """Cross-filter: rows whose key (or key tuple) is in ``selection``; nulls match nulls.
 
@@ -89,39 +84,11 @@ def sum_or_null(column: str) -> Column:
     return F.sum(column).cast("bigint")
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None, zero_if_null: bool = True) -> DataFrame:
-    """Sums ``value`` per key group; an all-null group sums to 0 unless told otherwise."""
-    total = F.sum(value)
-    if zero_if_null:
-        total = F.coalesce(total, F.lit(0))
-    return df.groupBy(*keys).agg(total.cast("bigint").alias(out or value))
-
-
-def distinct_members(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column with their row counts."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def grand_total(df: DataFrame, value: str, out: str | None = None) -> DataFrame:
-    """Ungrouped sum: one row, null when no value is summed."""
-    return df.agg(sum_or_null(value).alias(out or value))
-
-
-def summarize(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sums of several measures per group; null keys form their own groups."""
-    return df.groupBy(*dims).agg(*[sum_or_null(m).alias(m) for m in measures])
-
-
 def ratio_of_sums(num: str, den: str) -> Column:
     """``sum(num) / sum(den)``: a ratio of sums, never a mean of ratios; null on zero or null."""
     return safe_ratio(F.sum(num), F.sum(den))
 
 
-def fixed_aggregate(df: DataFrame, agg: Column, out: str) -> DataFrame:
-    """Attaches a table-wide aggregate to every row (a scalar subquery, not a global window)."""
-    return df.withColumn(out, df.agg(agg).scalar())
-
-
 def single_value(column: str) -> Column:
     """The group's value if every row holds the same non-null one, null if none holds any, else ``*``."""
     c = F.col(column)
@@ -152,22 +119,12 @@ def drill_totals(df: DataFrame, levels: Sequence[str], measures: Sequence[str],
     )
 
 
-def sort_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending sort on several keys, nulls last (for output only)."""
-    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
-
-
 def measure_order(measure: str, dim: str, dim_nulls_first: bool = True) -> list[Column]:
     """Order by a measure descending (nulls last), ties by the member ascending."""
     tie = F.asc_nulls_first(dim) if dim_nulls_first else F.asc_nulls_last(dim)
     return [F.desc_nulls_last(measure), tie]
 
 
-def sort_by_measure(df: DataFrame, dim: str, measure: str) -> DataFrame:
-    """Members ordered by a measure, descending, ties by member."""
-    return df.orderBy(*measure_order(measure, dim))
-
-
 def top_n(df: DataFrame, dim: str, measure: str, n: int, out: str = "position") -> DataFrame:
     """The first ``n`` members by a measure, with their 1-based positions.
 
@@ -189,9 +146,3 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], dim: str, measure: str,
     w = Window.partitionBy(*keys).orderBy(*measure_order(measure, dim))
     ranked = df.withColumn(out, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(out) <= n)
-
-
-def sort_by_list(df: DataFrame, column: str, members: Sequence[str]) -> DataFrame:
-    """Explicit member order; unlisted members come last."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in members]), F.col(column))
-    return df.orderBy(F.when(pos == 0, F.lit(len(members) + 1)).otherwise(pos))

@@ -26,12 +26,17 @@ Z99 = 2.5758293
 
 def daily_series(df: DataFrame, keys: Sequence[str], date_col: str, value: str) -> DataFrame:
     """One row per key with ``ys``: values of every day from the key's first to last day, 0 where missing."""
+    point = F.struct(F.col(date_col).alias("day"), F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("y"))
     pts = df.groupBy(*keys).agg(
         F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(date_col), F.col(value).cast("double")))).alias("_m"))
-    days = F.sequence(F.col("first_date"), F.col("last_date"))
-    ys = F.transform(days, lambda d: F.coalesce(F.element_at(F.col("_m"), d), F.lit(0.0)))
-    return pts.select(*keys, "first_date", "last_date", ys.alias("ys"))
+        F.array_sort(F.collect_list(point)).alias("_pts"))
+
+    def since_previous(p: Column, i: Column) -> Column:
+        """Zeros for the days skipped before a point, then its value."""
+        skipped = F.coalesce(F.date_diff(p["day"], F.get("_pts", i - 1)["day"]) - 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(0.0), skipped), F.array(p["y"]))
+
+    return pts.select(*keys, "first_date", "last_date", F.flatten(F.transform("_pts", since_previous)).alias("ys"))
 
 
 def holt_state(ys: Column, alpha: float, beta: float) -> Column:

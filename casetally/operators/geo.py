@@ -36,13 +36,6 @@ def resolve_area(country: Column | str, region: Column | str, decoded: Column |
     return F.when(c == F.lit(home), F.coalesce(d, r)).otherwise(c)
 
 
-def split_by_scope(df: DataFrame, country: str = "country", flag: str = "city", home: str = HOME) -> tuple[DataFrame, DataFrame]:
-    """Non-city rows at home, and non-city rows abroad."""
-    at_home = F.col(country).eqNullSafe(F.lit(home))
-    not_city = F.col(flag) < 1
-    return df.where(not_city & at_home), df.where(not_city & ~at_home)
-
-
 def decode_lookup(df: DataFrame, column: Column | str, lookup: DataFrame, out: str,
                   key: str = "code", value: str = "name") -> DataFrame:
     """Adds ``out``: the lookup's value for ``column``, exact and case-sensitive, else null.

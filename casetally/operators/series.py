@@ -17,46 +17,6 @@ def _window(keys: Sequence[str], order: Sequence[str] | str):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def period_delta(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    """``out`` = value minus the previous row's value in the series; null on the first row."""
-    w = _window(keys, order)
-    return df.withColumn(out, F.col(value) - F.lag(value, 1).over(w))
-
-
-def previous_delta(df: DataFrame, keys: Sequence[str], order: str, delta: str, out: str) -> DataFrame:
-    """``out`` = the change one row earlier in the series."""
-    w = _window(keys, order)
-    return df.withColumn(out, F.lag(delta, 1).over(w))
-
-
-def series_deltas(df: DataFrame, keys: Sequence[str], order: str, values: dict[str, tuple[str, str]],
-                  fill=None) -> DataFrame:
-    """Latest and previous change of several measures, reset at each series start.
-
-    ``values`` maps a measure to its (change, previous change) output names. The
-    previous change is ``lag(v, 1) - lag(v, 2)``, so one window over one sort
-    serves every measure. ``fill`` replaces undefined changes.
-    """
-    w = _window(keys, order)
-    cols = {}
-    for v, (t0, t1) in values.items():
-        c0 = F.col(v) - F.lag(v, 1).over(w)
-        c1 = F.lag(v, 1).over(w) - F.lag(v, 2).over(w)
-        if fill is not None:
-            c0, c1 = F.coalesce(c0, F.lit(fill)), F.coalesce(c1, F.lit(fill))
-        cols[t0], cols[t1] = c0, c1
-    return df.withColumns(cols)
-
-
-def threshold_counts(df: DataFrame, keys: Sequence[str], value: str, threshold: float = 100) -> DataFrame:
-    """Rows below, and at or above, a threshold per series."""
-    below = F.col(value) < F.lit(threshold)
-    return df.groupBy(*keys).agg(
-        F.count_if(below).alias("below"),
-        F.count_if(~below | F.col(value).isNull()).alias("at_or_above"),
-    )
-
-
 def periods_since_threshold(keys: Sequence[str], order: str, value: str, threshold: float = 100,
                             where: Column | None = None) -> Column:
     """Signed offset aligning series where they reach ``threshold``.
@@ -74,16 +34,6 @@ def periods_since_threshold(keys: Sequence[str], order: str, value: str, thresho
     return F.when(where, offset)
 
 
-def position_index(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), out: str = "position") -> DataFrame:
-    """1-based position in the given order, per key group; ties never share a position.
-
-    Without keys the window has a single partition, so use it only on
-    aggregated or limited input.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w).cast("int"))
-
-
 def fill_missing_days(df: DataFrame, keys: Sequence[str], date_col: str, values: Sequence[str],
                       fill=0, flag: str | None = "filled") -> DataFrame:
     """Makes each series daily from its first to its last day; added days get ``fill``.

@@ -31,7 +31,7 @@ from casetally.operators.reshape import date_array_sql, explode_packed, union_al
 from casetally.operators.series import periods_since_threshold
 from casetally.functions.scalar import strip_text
 from casetally.schemas import CLEAN_DATA, HOME
-from casetally.sources.counters import ID_NAMES, CounterTable, needs_spread, quote
+from casetally.sources.counters import ID_NAMES, CounterTable
 from casetally.sources.feed import current_records, parse_feed
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_DATA.fields]
@@ -85,12 +85,8 @@ def clean_data(tables: Sequence[CounterTable], lookup: DataFrame, home: str = HO
         else:
             wanted = None if dates is None else set(dates)
         packed, days = t.packed(wanted)
-        located = locate(packed, lookup, centroids, home)
-        spread = needs_spread(t)
-        if spread:
-            located = located.repartition(spread)
         long = explode_packed(
-            located,
+            locate(packed, lookup, centroids, home),
             [F.col("country"), F.col("final_state"), F.lit(t.var_name).alias("var_name"), F.col("region"),
              F.col("lat"), F.col("long"), F.col("city"), F.col("state_lat"), F.col("state_long")],
             days,
@@ -177,26 +173,17 @@ def country_day_totals(tables: Sequence[CounterTable]) -> DataFrame:
     """clean_data's var summed per country, date and metric, computed on the wide rows.
 
     Equal to ``clean.groupBy("country", "date", "var_name").agg(sum("var"))``
-    with all-null groups as 0, but each wide row is added into its country's
-    per-day sums once instead of being expanded into one long row per day
-    first. The sums combine partially before their shuffle, so a country
-    holding many rows still sends one partial row per task.
+    with all-null groups as 0, but no location is resolved. The sums combine
+    partially before their shuffle, so a country holding many rows still sends
+    one partial row per task and day.
     """
     parts = []
     for t in tables:
-        if not t.date_columns:
-            continue
-        names = [f"_s{i}" for i in range(len(t.date_columns))]
-        sums = t.frame.groupBy("country").agg(
-            *[F.expr(f"coalesce(sum({quote(c)}), 0)").alias(n) for (c, _), n in zip(t.date_columns, names)])
-        packed = sums.selectExpr("country", f"array({', '.join(names)}) AS vals")
-        days = [d for _, d in t.date_columns]
-        exploded = packed.select("country", F.posexplode("vals").alias("_i", "var"))
-        consecutive = all((b - a).days == 1 for a, b in zip(days, days[1:]))
-        day = (F.date_add(F.lit(days[0]), F.col("_i")) if consecutive
-               else F.element_at(F.expr(date_array_sql(days)), F.col("_i") + 1))
-        parts.append(exploded.select("country", day.alias("date"), F.lit(t.var_name).alias("var_name"),
-                                     F.col("var").cast("bigint").alias("var")))
+        packed, days = t.packed()
+        values = packed.select("country", F.posexplode("vals").alias("_i", "var"))
+        sums = values.groupBy("country", "_i").agg(F.coalesce(F.sum("var"), F.lit(0)).cast("bigint").alias("var"))
+        parts.append(sums.select("country", F.get(F.expr(date_array_sql(days)), F.col("_i")).alias("date"),
+                                 F.lit(t.var_name).alias("var_name"), "var"))
     return union_all(parts)
 
 

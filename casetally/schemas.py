@@ -85,8 +85,3 @@ DERIVED = {
     "days_since": DAYS_SINCE,
     "states_daily_tests": STATES_DAILY_TESTS,
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, e.g. for ``applyInPandas``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -54,11 +54,3 @@ def shared_dir(spark: SparkSession) -> str:
     if app_id not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[app_id] = tempfile.mkdtemp(prefix="casetally-")
     return _LOCAL_FALLBACK[app_id]
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` writes to the shared folder."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path + "/rdd")
-    return path

@@ -147,17 +147,6 @@ def as_counter_table(df: DataFrame, var_name: str) -> CounterTable:
     return CounterTable(var_name, frame, pairs)
 
 
-def needs_spread(table: CounterTable) -> int:
-    """How many partitions to spread a small scan over before expanding it, or 0.
-
-    A scan with fewer partitions than the cluster has cores leaves cores idle
-    during the 1-to-many expansion into long rows; large inputs already have
-    enough partitions and are left alone.
-    """
-    cores = table.frame.sparkSession.sparkContext.defaultParallelism
-    return cores if table.frame.select("region").rdd.getNumPartitions() < cores else 0
-
-
 def read_counters(spark: SparkSession, path: str, var_name: str, fmt: str = "parquet") -> CounterTable:
     """Reads one wide counter table from Parquet or from a headed CSV file or folder."""
     if fmt == "parquet":

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.reshape import explode_packed, union_all
 from casetally.plans.deliveries import country_totals
-from casetally.plans.refresh import COLUMNS, merge_feed
+from casetally.plans.refresh import CurrentTests, merge_feed
 from casetally.sources.counters import as_counter_table
 from casetally.sources.feed import COUNT_FIELDS, parse_feed
 from casetally.sources.lookups import read_state_names
@@ -106,10 +106,7 @@ def tests_stream_merge(spark: SparkSession, folder: str, pattern: str, store_roo
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    table = SnapshotTable(spark, f"{store_root}/{name}")
-    if not table.exists():
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in COLUMNS["current_tests"]))
-    return table.read(COLUMNS["current_tests"])
+    return CurrentTests(spark, f"{store_root}/{name}").read()
 
 
 def tests_stream_state_totals(spark: SparkSession, folder: str, pattern: str, lookup_path: str, store_root: str,

@@ -31,6 +31,16 @@ def test_csv_round_trip_keeps_nulls_quotes_and_space(spark, scratch):
     assert (result.rows_written, result.rows_read_back, result.identical) == (6, 6, True)
 
 
+def test_csv_quotes_tabs_and_an_empty_table_has_its_header(spark, scratch):
+    df = spark.createDataFrame([(1, "a\tb"), (2, None), (3, "plain")], "id long, text string")
+    write_csv(df, f"{scratch}/t")
+    lines = {r.value for r in spark.read.text(f"{scratch}/t").collect()}
+    assert lines == {"id,text", '1,"a\tb"', "2,", "3,plain"}
+    write_csv(df.limit(0), f"{scratch}/empty")
+    assert [r.value for r in spark.read.text(f"{scratch}/empty").collect()] == ["id,text"]
+    assert read_typed_csv(spark, f"{scratch}/empty", df.schema).count() == 0
+
+
 def test_snapshot_replaces_whole(spark, scratch):
     table = SnapshotTable(spark, f"{scratch}/snap")
     assert not table.exists()
@@ -76,6 +86,33 @@ def test_merge_order_and_replay_do_not_matter(spark, scratch):
     assert len(one) == 4
 
 
+def test_merge_writes_only_the_months_it_touches(spark, scratch):
+    march, april = feed(spark, [("NY", 20200301, 20, 100), ("WA", 20200302, 5, 50)]), feed(spark, [("NY", 20200401, 30, 200)])
+    table = refresh.CurrentTests(spark, f"{scratch}/current_tests")
+    refresh.merge_feed(spark, march, scratch)
+    before = table.folders()
+    assert refresh.merge_feed(spark, april, scratch).count() == 3
+    after = table.folders()
+    assert after[dt.date(2020, 3, 1)] == before[dt.date(2020, 3, 1)] != after[dt.date(2020, 4, 1)]
+    # data written by a merge that stopped before its commit is never read
+    feed(spark, [("NY", 20200301, 9, 9)]).write.parquet(f"{scratch}/current_tests/data-unfinished/month=2020-03-01")
+    assert sorted(r.total for r in table.read().collect()) == [50, 100, 200]
+    assert refresh.merge_feed(spark, march.limit(0), scratch).count() == 3
+
+
+def test_revisions_of_a_feed_day(spark):
+    # made-up resends: a plain revision, a first record without a check, a tie for the last check
+    from casetally.plans.quality import feed_revisions
+
+    sent = [("NY", 20200301, 20, 100, "2020-03-01T10:00:00Z"), ("NY", 20200301, 25, 90, "2020-03-02T10:00:00Z"), ("NY", 20200301, 25, 90, "2020-03-02T10:00:00Z"),
+            ("WA", 20200301, 5, 50, None), ("WA", 20200301, 8, 60, "2020-03-01T09:00:00Z"),
+            ("OR", 20200301, 1, 1, "2020-03-01T09:00:00Z"), ("OR", 20200301, 2, 2, "2020-03-02T09:00:00Z"), ("OR", 20200301, 3, 3, "2020-03-02T09:00:00Z"),
+            ("ID", 20200301, 1, 1, None)]
+    rows = feed(spark, []).union(spark.createDataFrame([(s, d, p, None, None, None, None, t, c) for s, d, p, t, c in sent], feed(spark).schema))
+    found = {r.state: (r.copies, r.versions, r.positive_change, r.total_change) for r in feed_revisions(rows).collect()}
+    assert found == {"NY": (3, 2, 5, -10), "WA": (2, 2, 3, 10), "OR": (3, 3, None, None)}
+
+
 def test_wide_csv_and_json_feed_readers(spark, scratch):
     import json
     import os
