@@ -1,8 +1,8 @@
 """Rule-based quality: counts over a whole text, and bands for how far it compresses.
 
 Ordinary prose compresses within a narrow band for its length. Text far below the band
-repeats itself; text far above it is random characters. The same test over fixed chunks
-finds such parts inside long documents.
+repeats itself; text far above it is random characters. The same test over ever smaller
+parts finds such passages inside long documents.
 """
 
 from __future__ import annotations
@@ -26,24 +26,28 @@ COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class Bands:
-    """Compressed size over size, as (up to so many bytes, least, most) for whole texts."""
+    """Compressed size over size for each length in bytes, as (length, least, most).
 
-    whole: tuple[tuple[float, float, float], ...] = (
-        (128, 0.0, 99.0), (256, 0.35, 1.2), (1024, 0.38, 0.9), (4096, 0.36, 0.8), (16384, 0.33, 0.75), (float("inf"), 0.25, 0.75))
-    chunk: int = 4096
-    chunk_band: tuple[float, float] = (0.33, 0.75)
-    odd_chunks: float = 0.25  # larger shares of chunks outside their band reject a text
+    Between two lengths the limits follow the logarithm of the length. They lie 0.01 outside
+    everything measured on 280,000 texts of prose in four languages and on their halves.
+    """
+
+    limits: tuple[tuple[int, float, float], ...] = (
+        (128, 0.685, 1.004), (192, 0.575, 0.921), (256, 0.526, 0.829), (512, 0.457, 0.758), (1024, 0.416, 0.674), (2048, 0.377, 0.575),
+        (4096, 0.353, 0.532), (8192, 0.339, 0.494), (16384, 0.329, 0.464), (65536, 0.322, 0.43))
+    part: int = 4096  # longer texts are halved until no part is longer
     level: int = 3
 
     def keeps(self, data: bytes, compress) -> bool:
-        least, most = next((low, high) for size, low, high in self.whole if len(data) <= size)
-        if not least <= len(compress(data)) / max(1, len(data)) <= most:
+        """Whether a text, its halves, their halves and so on all lie within the limits."""
+        if len(data) < self.limits[0][0]:
+            return True
+        sizes, least, most = zip(*self.limits, strict=True)
+        low, high = (np.interp(np.log(len(data)), np.log(sizes), limit) for limit in (least, most))
+        if not low <= len(compress(data)) / len(data) <= high:
             return False
-        odd = count = 0
-        for at in range(0, len(data) - self.chunk + 1, self.chunk):
-            count += 1
-            odd += not self.chunk_band[0] <= len(compress(data[at : at + self.chunk])) / self.chunk <= self.chunk_band[1]
-        return odd <= self.odd_chunks * count
+        middle = len(data) // 2
+        return len(data) <= self.part or (self.keeps(data[:middle], compress) and self.keeps(data[middle:], compress))
 
 
 def _repeated_lines(data: bytes) -> int:
