@@ -30,6 +30,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Anything that may be an identifier: groups of digits, or letters with digits.
 _LIKE = re.compile(r"(?<![A-Za-z0-9])(?:\(?[0-9]{2,6}\)?(?:[ ./-]\(?[0-9]{2,6}\)?){1,5}|[A-Za-z0-9][A-Za-z0-9_./-]{3,61}[A-Za-z0-9])(?![A-Za-z0-9])")
 
+# The same for addresses of unusual form: a name at a host, and groups of hex digits with colons.
+_AT = r"(?:@| ?[(\[{] ?(?:at|AT|@) ?[)\]}] ?)"
+_HAS_AT = re.compile(_AT)
+_NAME_AT_HOST = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}{_AT}[\w-]+(?:\.[\w-]+)*")
+_COLONS = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?:\.[0-9]{1,3}){0,3}(?![\w:])")
+
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Each @ is tried once with the longest name before it, so the work is linear."""
@@ -80,15 +86,17 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 def mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Every identifier of a text with its patterns; kind is null where only the context can tell."""
     out = [{"start": a, "end": b, "kind": k, "value": text[a:b], "patterns": _patterns(text, a, b)} for a, k, b in base]
-    if not _DIGIT.search(text):
-        return out
-    taken, at, reached = sorted((a, b) for a, _, b in base), 0, 0
-    for m in _LIKE.finditer(text):
-        while at < len(taken) and taken[at][0] < m.end():
-            reached = max(reached, taken[at][1])
-            at += 1
-        if m.start() >= reached and len(_DIGIT.findall(m.group())) >= 3:
-            out.append({"start": m.start(), "end": m.end(), "kind": None, "value": m.group(), "patterns": _patterns(text, m.start(), m.end())})
+    taken = [(a, b) for a, _, b in base]
+    searches = [(_NAME_AT_HOST, bool(_HAS_AT.search(text)), 0), (_COLONS, ":" in text, 0), (_LIKE, bool(_DIGIT.search(text)), 3)]
+    for like, possible, digits in searches:
+        ordered, at, reached = sorted(taken), 0, 0
+        for m in like.finditer(text) if possible else ():
+            while at < len(ordered) and ordered[at][0] < m.end():
+                reached = max(reached, ordered[at][1])
+                at += 1
+            if m.start() >= reached and len(_DIGIT.findall(m.group())) >= digits:
+                taken.append(m.span())
+                out.append({"start": m.start(), "end": m.end(), "kind": None, "value": m.group(), "patterns": _patterns(text, *m.span())})
     return out
 
 
@@ -101,6 +109,7 @@ def _discovered(edges: DataFrame, known: DataFrame, rounds: int, support: int, c
         patterns = edges.join(scores, "value", "left").groupBy("pattern").agg(F.count("*").alias("n"), *sums).select("pattern", "n", best.alias("best"))
         trusted = patterns.where((F.col("best.sum") >= support) & (F.col("best.sum") >= confidence * F.col("n"))).select("pattern", (F.col("best.sum") / F.col("n")).alias("score"), "best.kind")
         new = edges.join(trusted, "pattern").groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).join(known, "value", "left_anti")
+        new = new.where(F.when(F.col("value").rlike(_AT), F.col("best.kind") == 0).when(F.col("value").contains(":"), F.col("best.kind") == 1).otherwise(True))
         scores = stored(known.withColumn("score", F.lit(1.0)).union(new.select("value", "best.kind", "best.score")))
     return scores.join(known, "value", "left_anti").select("value", "kind")
 
