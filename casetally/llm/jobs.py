@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import language_model, line_chunks, near_duplicates, nearest, packing, personal_data, quality, quality_rules, repeated_passages, subwords
+from casetally.llm import byte_pairs, language_model, line_chunks, near_duplicates, nearest, packing, personal_data, phrases, quality, quality_rules, repeated_passages, subwords
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.array(*map(F.lit, personal_data.KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text decoded from them."""
+    return byte_pairs.byte_pair_digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that occur most beyond what their parts suggest."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=100, top=2000)
