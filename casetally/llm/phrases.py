@@ -28,7 +28,7 @@ from casetally.llm.words import slices, text_bytes
 
 LONGEST = 5
 FILTER_BITS = 1 << 27  # 16 MB, whatever the corpus holds
-_SHARD = 16 << 20  # text bytes of one index
+_SHARD = 8 << 20  # text bytes of one index
 
 _KIND = np.zeros(256, np.uint8)  # 0: in a word, 1: between words, 2: ends a piece
 _KIND[[9, 32]] = 1
@@ -89,18 +89,22 @@ class Shard:
         return FmIndex(row)
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order of small numbers, equal ones as they stand; plain sorting is much faster than argsort."""
+    return np.sort(keys * len(keys) + np.arange(len(keys))) % len(keys)
+
+
 class FmIndex:
     """Suffixes of a row of numbers, sorted by their first four; 0 is a break."""
 
     def __init__(self, row: np.ndarray):
         row = row[np.concatenate([[True], (row[1:] > 0) | (row[:-1] > 0)])]  # one break in a row is enough
-        order = row
-        for step in (1, 2):  # the row is read as a ring, so every suffix has four numbers
-            order = np.unique(order * (int(order.max()) + 1) + np.roll(order, -step), return_inverse=True)[1]
-        suffix = np.argsort(order, kind="stable")
-        self.words = row[suffix].astype(np.int32)  # the first number of each suffix
+        order = np.arange(len(row))
+        for _ in range(4):  # each round sorts by one word more, from the back; the row is read as a ring
+            order = (order[_stable_order(row[order - 1])] - 1) % len(row)
+        self.words = row[order].astype(np.int32)  # the first number of each suffix
         # The numbers before the suffixes, sorted, lead from each suffix to the one without its first number.
-        self.rest = np.argsort(row[suffix - 1], kind="stable").astype(np.int32)
+        self.rest = _stable_order(row[order - 1]).astype(np.int32)
 
     def phrases(self, longest: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """Phrases of two words and more: the numbers at each position, the counts, and the chosen rows.
@@ -126,9 +130,12 @@ class FmIndex:
             inside = wanted[group - 1]
 
 
-def _hashes(langs: list[str], phrases: list[str]) -> np.ndarray:
-    """Where each phrase stands in the filter."""
-    return np.array([xxhash.xxh64_intdigest(f"{a}\n{b}") for a, b in zip(langs, phrases, strict=True)], np.uint64) % np.uint64(FILTER_BITS)
+def _places(rows: pa.RecordBatch) -> np.ndarray:
+    """Where each row's phrase stands in the filter."""
+    hashed = lambda texts: np.fromiter(map(xxhash.xxh64_intdigest, texts.to_pylist()), np.uint64, len(texts))
+    lang = rows["lang"].dictionary_encode()
+    of_lang = hashed(lang.dictionary) * np.uint64(3)
+    return ((hashed(rows["phrase"]) + of_lang[lang.indices.to_numpy(zero_copy_only=False)]) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
 def _filter(frequent: DataFrame) -> Broadcast:
@@ -137,7 +144,7 @@ def _filter(frequent: DataFrame) -> Broadcast:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            at = _hashes(b["lang"].to_pylist(), b["phrase"].to_pylist()).astype(np.int64)
+            at = _places(b)
             yield pa.record_batch({"block": at // block, "bit": at % block})
 
     def packed(rows: pa.Table) -> pa.Table:
@@ -153,8 +160,8 @@ def _filter(frequent: DataFrame) -> Broadcast:
 
 
 def _passes(bits: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-    at = _hashes(rows["lang"].to_pylist(), rows["phrase"].to_pylist())
-    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+    at = _places(rows)
+    return (bits[at >> 3] >> (7 - (at & 7))) & 1 > 0
 
 
 def _counts(docs: DataFrame, longest: int, words: Broadcast | None = None, pairs: Broadcast | None = None) -> DataFrame:
