@@ -445,6 +445,16 @@ def forecast_auto_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.forecast_auto_accuracy(Inputs(spark, root).clean())
 
 
+def daily_new_forecast_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """New confirmed cases of each area and their automatic forecast from the last, often incomplete day on."""
+    return forecasts.daily_new_forecast_by_area(Inputs(spark, root).clean())
+
+
+def holt_measured_bands_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed Holt forecast of each area, with bands measured from its own past errors."""
+    return forecasts.holt_measured_bands_by_area(Inputs(spark, root).clean())
+
+
 # Latest dates ---------------------------------------------------------------------
 
 

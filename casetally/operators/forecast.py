@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -71,123 +72,134 @@ def holt_forecast(series: DataFrame, keys: Sequence[str], alpha: float = 0.5, be
                         (estimate - half).alias("lower"), (estimate + half).alias("upper"))
 
 
+# Measured bands ------------------------------------------------------------------------
+
+
+def holt_past_errors(ys: np.ndarray, alpha: float, beta: float, horizon: int, level: float) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Holt estimates of many series of one length (one a row), and how far earlier forecasts missed.
+
+    For each number of days ahead, forecasts start at every day from the second on and see only the days up to it.
+    Returns the estimates, the smallest error that at least a share ``level`` of these errors do not exceed, and
+    the number of errors.
+    """
+    n = ys.shape[1]
+    now, trend = ys[:, 0].copy(), np.zeros(len(ys))
+    levels, trends = np.empty_like(ys), np.empty_like(ys)
+    for t in range(n):
+        if t:
+            error = ys[:, t] - now - trend
+            now = now + trend + alpha * error
+            trend = trend + beta * error
+        levels[:, t], trends[:, t] = now, trend
+    ahead = np.arange(1, horizon + 1)
+    widths, counts = np.full((len(ys), horizon), np.nan), [max(0, n - 1 - h) for h in ahead.tolist()]
+    for h, count in enumerate(counts, 1):
+        if count:
+            missed = np.abs(levels[:, 1 : n - h] + h * trends[:, 1 : n - h] - ys[:, 1 + h :])
+            widths[:, h - 1] = np.sort(missed, axis=1)[:, math.ceil(round(level * count, 9)) - 1]
+    return now[:, None] + trend[:, None] * ahead, widths, counts
+
+
 # Automatic exponential smoothing -------------------------------------------------------
 
-GRID = np.round(np.arange(0.05, 1.0, 0.05), 2)
-SEASON = 7
-
-
-def _level_fit(y):
-    """Simple exponential smoothing for every alpha of the grid at once."""
-    a = GRID
-    level = np.full(len(a), y[0])
-    errs = np.empty((len(y) - 1, len(a)))
-    for t, v in enumerate(y[1:]):
-        e = v - level
-        level = level + a * e
-        errs[t] = e
-    sse = np.sum(errs * errs, axis=0)
-    k = int(np.argmin(sse))
-    best_a, best_level, e = a[k], level[k], errs[:, k]
-
-    def forecast(h):
-        var = np.mean(e * e) if len(e) else np.nan
-        return np.full(len(h), best_level), var * (1 + (h - 1) * best_a ** 2)
-    return "level", 1, e, forecast
-
-
-def _trend_fit(y):
-    """Holt's additive trend for every (alpha, beta <= alpha) pair of the grid at once."""
-    aa, bb = np.meshgrid(GRID, GRID, indexing="ij")
-    keep = bb <= aa
-    a, b = aa[keep], bb[keep]
-    level, trend = np.full(len(a), y[0]), np.zeros(len(a))
-    errs = np.empty((len(y) - 1, len(a)))
-    for t, v in enumerate(y[1:]):
-        e = v - level - trend
-        level = level + trend + a * e
-        trend = trend + b * e
-        errs[t] = e
-    sse = np.sum(errs * errs, axis=0)
-    k = int(np.argmin(sse))
-    ba, bb_, bl, bt, e = a[k], b[k], level[k], trend[k], errs[:, k]
-
-    def forecast(h):
-        var = np.mean(e * e) if len(e) else np.nan
-        factor = np.array([1 + sum((ba + bb_ * j) ** 2 for j in range(1, int(n))) for n in h])
-        return bl + h * bt, var * factor
-    return "trend", 2, e, forecast
-
-
-def _season_fit(y, m=SEASON):
-    """Additive weekly season with a level, for every (alpha, gamma) pair of the grid at once."""
-    aa, gg = np.meshgrid(GRID, GRID, indexing="ij")
-    a, g = aa.ravel(), gg.ravel()
-    level = np.full(len(a), float(np.mean(y[:m])))
-    season = np.tile((y[:m] - np.mean(y[:m]))[:, None], (1, len(a)))
-    errs = np.empty((len(y) - m, len(a)))
-    for t, v in enumerate(y[m:]):
-        s = season[t % m]
-        e = v - level - s
-        level = level + a * e
-        season[t % m] = s + g * e
-        errs[t] = e
-    sse = np.sum(errs * errs, axis=0)
-    k = int(np.argmin(sse))
-    ba, bg, bl, bs, e = a[k], g[k], level[k], season[:, k], errs[:, k]
-    n = len(y) - m
-
-    def forecast(h):
-        var = np.mean(e * e) if len(e) else np.nan
-        idx = [(n + int(j) - 1) % m for j in h]
-        factor = np.array([1 + (j - 1) * ba * ba + (bg * (1 - ba)) ** 2 * ((j - 1) // m) for j in h])
-        return bl + bs[idx], var * factor
-    return "season", 2 + m, e, forecast
-
-
-def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99):
-    """Best of level-only, additive-trend and weekly-season smoothing by AIC; estimates and half-widths."""
-    y = np.asarray(y, dtype=float)
-    h = np.arange(1, horizon + 1)
-    if len(y) < 2:
-        value = float(y[0]) if len(y) else np.nan
-        return "level", np.full(horizon, value), np.full(horizon, np.nan)
-    fits = [_level_fit(y), _trend_fit(y)]
-    if len(y) >= 2 * SEASON:
-        fits.append(_season_fit(y))
-    # All models are scored on the same days, and errors below rounding count alike in any unit.
-    n, least = min(len(e) for _, _, e, _ in fits), 1e-20 * (np.mean(y * y) or 1.0)
-    best = None
-    for name, k, e, forecast in fits:
-        aic = n * math.log(max(float(np.mean(e[-n:] ** 2)), least)) + 2 * k
-        if best is None or aic < best[0]:
-            best = (aic, name, forecast)
-    _, name, forecast = best
-    est, var = forecast(h)
-    return name, est, z * np.sqrt(var)
-
-
-def auto_forecast_groups(series: DataFrame, keys: Sequence[str], horizon: int = 14) -> DataFrame:
-    """Fits ``fit_auto`` to every series in parallel; each series is one row, so nothing is shuffled.
-
-    Input rows: keys, last_date and ys (a daily array, see ``daily_series``).
-    Output: keys, date, estimate, lower, upper and the chosen model.
+LONGEST_SEASON = 14
+
+
+class Fit(NamedTuple):
+    """A chosen model: its name, the days of its season if it has one, estimates and half-widths."""
+
+    model: str
+    season: int | None
+    estimates: np.ndarray
+    half: np.ndarray
+
+
+def season_length(y: np.ndarray, longest: int = LONGEST_SEASON) -> int | None:
+    """The number of days after which a series repeats, by autocorrelation; None if it does not.
+
+    A centred moving mean takes out the trend and leaves every repeating pattern. A season stands out from noise
+    and from the lags beside it. Whole multiples of a season fit as well, so the shortest of the good lags counts.
+    """
+    width = min(15, len(y) // 3) // 2 * 2 + 1
+    if len(y) < 2 * width + 4:
+        return None
+    x = y[width // 2 : len(y) - width // 2] - np.convolve(y, np.full(width, 1 / width), "valid")
+    if np.std(x) <= 1e-9 * (np.max(np.abs(y)) or 1.0):
+        return None
+    lags = min(longest + 1, len(x) // 2)
+    alike = [0.0] * (lags + 1)
+    for k in range(1, lags + 1):
+        a, b = x[k:] - x[k:].mean(), x[:-k] - x[:-k].mean()
+        alike[k] = float(a @ b / (math.sqrt((a @ a) * (b @ b)) or 1.0))
+    clear = [k for k in range(2, lags) if alike[k] > max(alike[k - 1], alike[k + 1], 3.5 / math.sqrt(len(x)))]
+    least = min((1 - alike[k] for k in clear), default=0.0)
+    return next((k for k in clear if 1 - alike[k] <= 1.5 * least + 1e-9), None)
+
+
+def _smoothed(y: np.ndarray, season: int, trend: bool, first: int, h: np.ndarray):
+    """Smoothing with a level and, if wanted, a (damped) trend and a season, for a whole grid of parameters at once.
+
+    Starts from a least-squares line with a mean for each day of the season, through the ``first`` days. Returns the
+    errors, estimates and relative variances of the parameters with the smallest squared errors.
+    """
+    a, b, g, damp = (x.ravel() for x in np.meshgrid(
+        [0.0, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9], [0.0, 0.02, 0.05, 0.1, 0.2] if trend else [0.0],
+        [0.0, 0.1, 0.3, 0.6] if season > 1 else [0.0], [1.0, 0.9] if trend else [1.0], indexing="ij"))
+    b, g = a * b, g * (1 - a)
+    days = np.arange(first)
+    line = np.column_stack([days[:, None] % season == np.arange(season), days if trend else np.zeros(first)]).astype(float)
+    found = np.linalg.lstsq(line, y[:first], rcond=None)[0]
+    slope = found[-1] if trend else 0.0
+    level = np.full(len(a), found[:-1].mean() - slope)
+    seasons = np.repeat((found[:-1] - found[:-1].mean())[:, None], len(a), axis=1)
+    slope = np.full(len(a), slope)
+    errors = np.empty((len(y), len(a)))
+    for t, value in enumerate(y):
+        level, slope = level + damp * slope, damp * slope
+        e = errors[t] = value - level - seasons[t % season]
+        level, slope = level + a * e, slope + b * e
+        seasons[t % season] += g * e
+    k = int(np.argmin(np.sum(errors * errors, axis=0)))
+    steps = np.cumsum(damp[k] ** h)
+    weights = a[k] + b[k] * steps + g[k] * (h % season == 0) * (season > 1)
+    variance = 1 + np.concatenate([[0.0], np.cumsum(weights**2)[:-1]])
+    return errors[:, k], level[k] + slope[k] * steps + seasons[(len(y) + h - 1) % season, k], variance
+
+
+def fit_auto(y: np.ndarray, horizon: int = 14, z: float = Z99) -> Fit:
+    """The best smoothing with a level, and with or without a trend and the series' own season, by AIC."""
+    y, h = np.asarray(y, dtype=float), np.arange(1, horizon + 1)
+    if not len(y):
+        return Fit("level", None, np.full(horizon, np.nan), np.full(horizon, np.nan))
+    season, best = season_length(y), None
+    least = 1e-20 * (np.mean(y * y) or 1.0)  # smaller errors are rounding, in any unit
+    for length in {1, season or 1}:
+        for trend in (False, True) if len(y) > 2 else (False,):
+            errors, estimates, variance = _smoothed(y, length, trend, min(len(y), max(7, 3 * length)), h)
+            missed = float(np.mean(errors**2))
+            score = len(y) * math.log(max(missed, least)) + 2 * (2 + 2 * trend + (length if length > 1 else 0))
+            if best is None or score < best[0]:
+                name = {(False, False): "level", (True, False): "trend", (False, True): "season", (True, True): "trend and season"}[trend, length > 1]
+                best = score, Fit(name, length if length > 1 else None, estimates, z * np.sqrt((missed if missed > least else 0.0) * variance))
+    return best[1]
+
+
+def auto_forecasts(series: DataFrame, horizon: int = 14, ignore_last: int = 0) -> DataFrame:
+    """Adds ``ahead`` to series in daily arrays (see ``daily_series``): the days that ``fit_auto`` estimates, in order.
+
+    The last ``ignore_last`` days are not looked at, and the estimates begin with the first of them. They are null where
+    no day is left. Every entry names the chosen model and the days of its season. Each series is one row, so nothing is shuffled.
     """
-    key_types = ", ".join(f"`{k}` {series.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_types}, date date, estimate double, lower double, upper double, model string"
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<estimate: double, lower: double, upper: double, model: string, season_days: int>>")
+    def fitted(ys: pd.Series) -> pd.Series:
         out = []
-        for _, row in pdf.iterrows():
-            name, est, half = fit_auto(np.asarray(row["ys"], dtype=float), horizon)
-            days = pd.date_range(pd.Timestamp(row["last_date"]) + pd.Timedelta(days=1), periods=horizon).date
-            frame = pd.DataFrame({"date": days, "estimate": est, "lower": est - half, "upper": est + half,
-                                  "model": name})
-            for k in keys:
-                frame.insert(0, k, row[k])
-            out.append(frame[list(keys) + ["date", "estimate", "lower", "upper", "model"]])
-        if not out:
-            return pd.DataFrame(columns=list(keys) + ["date", "estimate", "lower", "upper", "model"])
-        return pd.concat(out, ignore_index=True)
-
-    return series.select(*keys, "last_date", "ys").mapInPandas(lambda parts: map(fit, parts), schema)
+        for y in ys:
+            fit = fit_auto(y[: len(y) - ignore_last], horizon)
+            known = not np.isnan(fit.estimates[0])
+            out.append([{"estimate": e, "lower": e - w, "upper": e + w, "model": fit.model, "season_days": fit.season} if known else {}
+                        for e, w in zip(fit.estimates.tolist(), fit.half.tolist(), strict=True)])
+        return pd.Series(out)
+
+    day = lambda f, i: F.struct(F.date_add("last_date", i + 1 - ignore_last).alias("date"), *[f[c].alias(c) for c in ("estimate", "lower", "upper", "model", "season_days")])
+    return series.withColumn("ahead", fitted("ys")).withColumn("ahead", F.transform("ahead", day))

@@ -281,7 +281,7 @@ def new_case_leaders_by_day(clean: DataFrame, n: int = LEADERBOARD_SIZE) -> Data
     conf = filter_member(clean, "var_name", "conf")
     per_area = conf.groupBy("country", "date", "final_state").agg(sum_or_null("new_cases_t0").alias("new_cases"))
     ranked = top_n_per_group(per_area, ["country", "date"], "final_state", "new_cases", n)
-    return ranked.select("country", F.col("date").cast("string").alias("date"), "position", "final_state", "new_cases")
+    return ranked.select("country", "date", "position", "final_state", "new_cases")
 
 
 def top_countries_by_new_cases(clean: DataFrame, n: int = LEADERBOARD_SIZE, latest=None) -> DataFrame:

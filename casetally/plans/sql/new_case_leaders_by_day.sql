@@ -1,5 +1,5 @@
 -- Per country and day, its 19 areas with the most new confirmed cases.
-SELECT country, strftime(date, '%Y-%m-%d') AS date, position::INTEGER AS position, final_state, new_cases
+SELECT country, date, position::INTEGER AS position, final_state, new_cases
 FROM (
     SELECT country, date, final_state, new_cases,
            row_number() OVER (PARTITION BY country, date ORDER BY new_cases DESC NULLS LAST, final_state ASC NULLS FIRST) AS position
