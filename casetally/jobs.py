@@ -498,3 +498,10 @@ def landed_files_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Country totals per metric and day, kept current as CSV files of the counters land."""
     base, checkpoint = _stream_dirs(spark, "file_totals", root)
     return stream_jobs.landed_files_stream_totals(spark, *stream_jobs.landing_place(spark, f"{root}/counter_files.parquet"), base, checkpoint)
+
+
+def states_daily_tests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps states_daily_tests current as answers of the feed land, late revisions included."""
+    base, checkpoint = _stream_dirs(spark, "daily_tests", root)
+    place = stream_jobs.landing_place(spark, f"{root}/feed_responses.parquet")
+    return stream_jobs.states_daily_tests_stream(spark, *place, Inputs(spark, root).landing.state_names(), base, checkpoint)

@@ -120,7 +120,11 @@ def states_daily_tests(feed: DataFrame, lookup: DataFrame, threshold: float = 10
     record (days the feed skipped are not filled) and stay null where undefined;
     positive is zero-filled after the changes are taken.
     """
-    current = current_records(parse_feed(feed))
+    return daily_tests(current_records(parse_feed(feed)), lookup, threshold)
+
+
+def daily_tests(current: DataFrame, lookup: DataFrame, threshold: float = 100) -> DataFrame:
+    """states_daily_tests out of current records, one per state and day."""
     ordered = Window.partitionBy("state").orderBy("date")
     changes = current.select(
         "*",

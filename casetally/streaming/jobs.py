@@ -9,17 +9,23 @@ nothing. Runs use ``availableNow``: process everything landed so far, then stop.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casetally.operators.reshape import explode_packed, union_all
 from casetally.plans.deliveries import country_totals
+from casetally.plans.derived import daily_tests
 from casetally.plans.refresh import CurrentTests, merge_feed
 from casetally.sources.counters import as_counter_table
-from casetally.sources.feed import COUNT_FIELDS, parse_feed
+from casetally.schemas import STATES_DAILY_TESTS
+from casetally.sources.feed import COUNT_FIELDS, feed_from_payloads, parse_feed
 from casetally.sources.lookups import read_state_names
 from casetally.sources.store import SnapshotTable, exists, is_folder, list_dirs
 from casetally.functions.scalar import strip_text
@@ -149,3 +155,56 @@ def landed_files_stream_totals(spark: SparkSession, folder: str, pattern: str, s
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return table.read(["country", "var_name", "date", "var", "reporting"])
+
+
+def _latest_records(key: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps the latest-checked record of each day of one state, and returns them all when one has changed.
+
+    A record is its day, its check time and its counts. Nulls come first, and counts decide between equal check times.
+    """
+    days = {r[0]: r for r in json.loads(held.get[0])} if held.exists else {}
+    order = lambda record: [(v is not None, v or 0) for v in record]
+    changed = False
+    for batch in batches:
+        for record in map(json.loads, batch["record"]):
+            if record[0] not in days or order(record) > order(days[record[0]]):
+                days[record[0]], changed = record, True
+    if changed:
+        found = json.dumps(list(days.values()))
+        held.update((found,))
+        yield pd.DataFrame({"state": [key[0]], "days": [found]})
+
+
+def states_daily_tests_stream(spark: SparkSession, folder: str, pattern: str, lookup: DataFrame, store_root: str, checkpoint: str,
+                              name: str = "states_daily_tests", max_files: int | None = None) -> DataFrame:
+    """Keeps states_daily_tests current as answers of the feed land, in any order.
+
+    The checkpointed state holds the current records of each state, one per day. When a record is new or replaces an earlier
+    one, all rows of its state are derived again: so a late revision also corrects the changes of the days after it
+    and the offsets. The stored table then takes over the rows of these states in one commit. A batch that runs again after a
+    stop brings the same rows, and answers that land again bring none.
+    """
+    answers = landed_stream(spark, folder, pattern, max_files=max_files).where("status = 200")
+    fields = [F.unix_date("date").cast("long"), F.unix_micros("dateChecked"), *COUNT_FIELDS]
+    records = parse_feed(feed_from_payloads(answers)).select("state", F.to_json(F.array(*fields)).alias("record"))
+    latest = records.groupBy("state").applyInPandasWithState(
+        _latest_records, "state string, days string", "days string", "update", GroupStateTimeout.NoTimeout)
+    table = SnapshotTable(spark, f"{store_root}/{name}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        day = F.explode(F.from_json("days", "array<array<bigint>>")).alias("r")
+        part = lambda i: F.get("r", F.lit(i))
+        place = f"{store_root}/{name}-batches/{batch_id:09d}-{uuid.uuid4().hex}"
+        batch.write.parquet(place)  # the keyed state is worked out once, though its rows are used twice
+        batch = spark.read.schema("state string, days string").parquet(place)
+        current = batch.select("state", day).select("state", F.date_from_unix_date(part(0).cast("int")).alias("date"), F.timestamp_micros(part(1)).alias("dateChecked"),
+                                                    *[part(i).alias(c) for i, c in enumerate(COUNT_FIELDS, 2)])
+        rows = daily_tests(current, lookup)
+        if table.exists():
+            others = table.read(STATES_DAILY_TESTS.names).join(batch.select(F.col("state").alias("_state")), F.col("state").eqNullSafe(F.col("_state")), "left_anti")
+            rows = rows.unionByName(others)
+        table.write(rows)
+
+    query = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return table.read(STATES_DAILY_TESTS.names) if table.exists() else spark.createDataFrame([], STATES_DAILY_TESTS)

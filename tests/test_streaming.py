@@ -1,10 +1,15 @@
 """Streams over files landing in a folder: restarts pick up where they stopped, replays change nothing."""
 
+import json
 import os
+import random
 
-from casetally.plans import refresh
+from casetally.plans import derived, refresh
 from casetally.schemas import FEED
+from casetally.sources.feed import feed_from_payloads
+from casetally.sources.lookups import default_state_names
 from casetally.streaming import jobs as streams
+from tests.reference import same_multiset
 
 # made-up feed records arriving in two files; the second revises a day of the first
 FIRST = [("NY", 20200301, 20, 100, "2020-03-01T10:00:00Z"), ("NY", 20200302, 30, 150, None),
@@ -54,3 +59,22 @@ def test_landing_place_of_a_file_and_a_folder(spark, scratch):
     name = next(f for f in os.listdir(f"{scratch}/t.parquet") if f.endswith(".parquet"))
     assert streams.landing_place(spark, f"{scratch}/t.parquet") == (f"{scratch}/t.parquet", "*.parquet")
     assert streams.landing_place(spark, f"{scratch}/t.parquet/{name}") == (f"{scratch}/t.parquet", name)
+
+
+def test_daily_tests_follow_answers_in_any_order(spark, scratch):
+    """Made-up answers: resends, late revisions, equal check times, a failed request and one without records."""
+    r = random.Random(4)
+    record = lambda: {"state": r.choice(["NY", "WA", "GU"]), "date": 20200301 + r.randint(0, 8), "positive": r.choice([None, r.randint(0, 200)]), "total": r.randint(0, 900),
+                      "dateChecked": r.choice([None, f"2020-03-{r.randint(1, 20):02}T10:00:00Z"]), "more": 1}
+    answers = [(i, 200, json.dumps([record() for _ in range(r.randint(0, 9))])) for i in range(12)]
+    answers += [answers[3], (20, 500, json.dumps([record()])), (21, 404, "<html>"), (22, 200, "[]")]
+    schema, names = "response_id long, status long, payload string", default_state_names(spark)
+    r.shuffle(answers)
+    landing = f"{scratch}/responses.parquet"
+    run = lambda: list(map(tuple, streams.states_daily_tests_stream(spark, landing, "*.parquet", names, f"{scratch}/store", f"{scratch}/ckpt", max_files=2).collect()))
+    for upto in (4, 9, len(answers)):
+        spark.createDataFrame(answers[:upto][-5:] if upto < len(answers) else answers[4:], schema).repartition(3).write.mode("append").parquet(landing)
+        found = run()
+        landed = spark.read.parquet(landing).where("status = 200")
+        assert same_multiset(found, list(map(tuple, derived.states_daily_tests(feed_from_payloads(landed), names).collect())))
+    assert sorted(run(), key=str) == sorted(found, key=str)
