@@ -1,7 +1,8 @@
 """Both dashboards as a whole: every report under every saved selection, from one shared input.
 
-The shared input is summed per area and day first (states and days for the testing dashboard),
-so joining it with the selections repeats a few rows per area, never the located rows.
+The shared input is summed per area and day first (states and days for the testing dashboard). For trends, areas that lie in
+the same selections are then added up once, and only these sums are dealt out to the selections. So many overlapping selections
+repeat a few sums, never every area's days. Only leaderboards and headlines join single areas, on the latest day.
 A selection is a set of members; null is a member too. Without selections, the reports
 cover all members once, under selection 0.
 """
@@ -41,6 +42,21 @@ def _selected(rows: DataFrame, selections: DataFrame | None, on: str) -> tuple[D
     return rows.join(members, F.col(on).eqNullSafe(F.col("_member"))).drop("_member"), members.select("selection_id").distinct()
 
 
+def _selected_sums(rows: DataFrame, selections: DataFrame | None, on: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """Sums of the measures for each selection and the keys.
+
+    Members with the same set of selections form a group, named by a digest of the set. Each group is summed once.
+    """
+    sums = [sum_or_null(m).alias(m) for m in measures]
+    if selections is None:
+        return rows.groupBy(*keys).agg(*sums).withColumn("selection_id", F.lit(0))
+    sets = selections.groupBy("member").agg(F.sort_array(F.collect_set("selection_id")).alias("ids")).withColumn("_group", F.md5(F.array_join("ids", ",")))
+    groups = sets.select("_group", F.explode("ids").alias("selection_id")).distinct()
+    members = sets.select(F.col("member").alias("_member"), "_group")
+    summed = rows.join(members, F.col(on).eqNullSafe(F.col("_member"))).groupBy("_group", *keys).agg(*sums)
+    return summed.join(groups, "_group").groupBy("selection_id", *keys).agg(*sums)
+
+
 def area_days(clean: DataFrame, country: str = HOME) -> DataFrame:
     """The shared input of the case reports: one country's sums per area, position, metric and day."""
     keys = ["country", "final_state", "var_name", "state_lat", "state_long", "date"]
@@ -53,22 +69,22 @@ def case_dashboard(days: DataFrame, latest: dt.date | None, latest_confirmed: dt
     The latest dates are those of the whole table and of its confirmed rows, whatever the country. The map
     ignores selections and comes once, with a null selection_id.
     """
-    chosen, ids = _selected(days, selections, "final_state")
+    on_latest, ids = _selected(days.where(F.col("date") == F.lit(latest).cast("date")), selections, "final_state")
+    by_day = _selected_sums(days, selections, "final_state", ["var_name", "date"], ["var", "new_cases_t0", "new_cases_t1"])
     metric = lambda rows, name: rows.where(F.col("var_name") == name)
-    on_latest = chosen.where(F.col("date") == F.lit(latest).cast("date"))
 
     def total(name: str, out: str, *more: Column) -> DataFrame:
         return ids.join(metric(on_latest, name).groupBy("selection_id").agg(sum_or_null("var").alias(out), *more), "selection_id", "left")
 
     def trend(name: str, measure: str = "var") -> DataFrame:
-        return metric(chosen, name).groupBy("selection_id", "date").agg(sum_or_null(measure).alias(measure))
+        return metric(by_day, name).select("selection_id", "date", measure)
 
     def leaders(measure: str, out: str) -> DataFrame:
         sums = metric(on_latest, "conf").groupBy("selection_id", "final_state").agg(sum_or_null(measure).alias(out))
         return top_n_per_group(sums, ["selection_id"], "final_state", out, cases.LEADERBOARD_SIZE)
 
-    growth = metric(chosen, "conf").where(F.col("date") >= F.lit(cases.GROWTH_START)).groupBy("selection_id", "date").agg(
-        ratio_of_sums("new_cases_t0", "new_cases_t1").alias("growth_rate"))
+    growth = metric(by_day, "conf").where(F.col("date") >= F.lit(cases.GROWTH_START)).select(
+        "selection_id", "date", safe_ratio("new_cases_t0", "new_cases_t1").alias("growth_rate"))
     baseline, above = compare_to_baseline("growth_rate", 1.0)
     return _stacked({
         "total_confirmed": total("conf", "total_confirmed"),
@@ -98,13 +114,14 @@ def testing_dashboard(tests: DataFrame, places: DataFrame, selections: DataFrame
     The latest date is that of all of ``tests``. A null member matches no state. The map ignores
     selections and comes once, with a null selection_id.
     """
-    chosen, ids = _selected(tests.where("state is not null") if selections is not None else tests, selections, "state")
-    on_latest = chosen.where(F.col("date") == tests.agg(F.max("date")).scalar())
+    known = tests.where("state is not null") if selections is not None else tests
+    on_latest, ids = _selected(known.where(F.col("date") == tests.agg(F.max("date")).scalar()), selections, "state")
+    by_day = _selected_sums(known, selections, "state", ["date"], ["positive", "total", "daily_new_tst_rcrd"])
     new_tests, positivity = sum_or_null("daily_new_tst_rcrd").alias("new_tests"), ratio_of_sums("positive", "total").alias("positivity")
     total = lambda column: ids.join(on_latest.groupBy("selection_id").agg(sum_or_null(column).alias(column)), "selection_id", "left")
     states = on_latest.groupBy("selection_id", "state").agg(new_tests, positivity)
     return _stacked({
-        "positivity_trend": chosen.groupBy("selection_id", "date").agg(positivity, new_tests),
+        "positivity_trend": by_day.select("selection_id", "date", safe_ratio("positive", "total").alias("positivity"), F.col("daily_new_tst_rcrd").alias("new_tests")),
         "top_testing_states": top_n_per_group(states, ["selection_id"], "state", "new_tests", testing.TOP_STATES),
         "total_positive": total("positive"),
         "total_tested": total("total"),

@@ -48,6 +48,19 @@ def test_testing_reports_under_each_selection(spark):
     assert tuple(head)[:3] == (dt.date(2020, 3, 5), 200, 700)
 
 
+def test_many_overlapping_selections_share_their_sums(spark):
+    """Made-up areas in 300 selections that overlap: the trends equal plain sums."""
+    start, areas = dt.date(2020, 3, 1), [f"a{i}" for i in range(12)]
+    rows = [("US", a, m, 1.0, 2.0, start + dt.timedelta(days=d), i * 7 + d, i + d, d) for i, a in enumerate(areas) for m in ("conf", "death", "recovered") for d in range(3)]
+    days = spark.createDataFrame(rows, "country string, final_state string, var_name string, state_lat double, state_long double, date date, var bigint, new_cases_t0 bigint, new_cases_t1 bigint")
+    held = {s: {a for i, a in enumerate(areas) if (s >> (i // 6)) & 1} for s in range(1, 301)}  # areas lie in the same selections by sixes
+    chosen = spark.createDataFrame([(s, a) for s, members in held.items() for a in members], "selection_id bigint, member string")
+    last = start + dt.timedelta(days=2)
+    found = dashboards.case_dashboard(days, last, last, chosen).where("report = 'confirmed_trend'").collect()
+    wanted = {(s, start + dt.timedelta(days=d)): sum(i * 7 + d for i, a in enumerate(areas) if a in members) for s, members in held.items() if members for d in range(3)}
+    assert {(r.selection_id, r.date): r["var"] for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_weekly_average_needs_seven_days(spark):
     start = dt.date(2020, 3, 1)
     days = [i for i in range(16) if i != 14]  # the fifteenth day is missing
