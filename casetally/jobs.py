@@ -14,10 +14,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.plans import cases, dashboards, deliveries, derived, export, forecasts, quality, refresh, testing
+from casetally.plans import cases, corrections, dashboards, delays, deliveries, derived, export, forecasts, periods, places, quality, refresh, testing
 from casetally.schemas import CLEAN_DATA, DAYS_SINCE, STATES_DAILY_TESTS
 from casetally.session import shared_dir
-from casetally.sources.feed import feed_from_payloads
+from casetally.sources.feed import feed_from_payloads, parse_feed
 from casetally.sources.landing import COUNTER_TABLES, Landing
 from casetally.streaming import jobs as stream_jobs
 
@@ -394,6 +394,52 @@ def active_cases_by_country(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.active_cases_by_country(Inputs(spark, root).landing.table("counter_files"))
 
 
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How the landed CSV files differ from the wide tables that they are to replace, for each location."""
+    inputs = Inputs(spark, root)
+    return deliveries.delivery_reconciliation(inputs.landing.table("counter_files"), inputs.tables)
+
+
+def renamed_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The known region behind each region name that the landed CSV files spell in a new way."""
+    inputs = Inputs(spark, root)
+    return deliveries.renamed_locations(inputs.landing.table("counter_files"), inputs.tables)
+
+
+def reporting_completeness_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each state's daily test counts are zero to six days after the day."""
+    answers = Inputs(spark, root).landing.table("feed_responses").where("status = 200")
+    return delays.reporting_completeness_by_delay(parse_feed(feed_from_payloads(answers)))
+
+
+def death_lag_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """By how many days deaths trail confirmed cases in each country."""
+    return delays.death_lag_by_country(Inputs(spark, root).tables)
+
+
+def corrected_trend_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each area with downward corrections spread over the earlier days."""
+    inputs = Inputs(spark, root)
+    return corrections.corrected_trend_by_area(inputs.tables, inputs.landing.state_names())
+
+
+def affected_locations_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of each country and month, and answers every span of months from the summaries alone."""
+    confirmed = next(t for t in Inputs(spark, root).tables if t.var_name == "conf")
+    return periods.affected_by_period(refresh.store(spark, _store_root(spark), "affected_summaries", periods.affected_summaries(confirmed)))
+
+
+def new_cases_nearby(spark: SparkSession, root: str) -> DataFrame:
+    """New confirmed cases of the last seven days within 100 km of every location."""
+    return places.new_cases_nearby(next(t for t in Inputs(spark, root).tables if t.var_name == "conf"))
+
+
+def nearest_state_for_unknown_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest location's state for home locations whose own cannot be decoded."""
+    inputs = Inputs(spark, root)
+    return places.nearest_state_for_unknown_codes(inputs.tables, inputs.landing.state_names())
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: rebuild and store the three derived tables; one row per table with its count."""
     inputs = Inputs(spark, root)
