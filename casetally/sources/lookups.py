@@ -5,37 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.schemas import STATE_NAMES, STATE_PLACES
-
-# The default state lookup, state name to two-letter code, for callers without a
-# lookup table. Its quirks are kept on purpose so results stay comparable with
-# earlier runs: DC is written "Washington, D.C.", AS is "America Samoas" and
-# Guam is absent.
-DEFAULT_STATE_CODES = {
-    "Alabama": "AL", "Alaska": "AK", "Arizona": "AZ", "Arkansas": "AR",
-    "California": "CA", "Colorado": "CO", "Connecticut": "CT", "Delaware": "DE",
-    "Washington, D.C.": "DC", "Florida": "FL", "Georgia": "GA", "Hawaii": "HI",
-    "Idaho": "ID", "Illinois": "IL", "Indiana": "IN", "Iowa": "IA",
-    "Kansas": "KS", "Kentucky": "KY", "Louisiana": "LA", "Maine": "ME",
-    "Maryland": "MD", "Massachusetts": "MA", "Michigan": "MI", "Minnesota": "MN",
-    "Mississippi": "MS", "Missouri": "MO", "Montana": "MT", "Nebraska": "NE",
-    "Nevada": "NV", "New Hampshire": "NH", "New Jersey": "NJ", "New Mexico": "NM",
-    "New York": "NY", "North Carolina": "NC", "North Dakota": "ND",
-    "Northern Mariana Islands": "MP", "Ohio": "OH", "Oklahoma": "OK",
-    "Oregon": "OR", "Palau": "PW", "Pennsylvania": "PA", "Puerto Rico": "PR",
-    "Rhode Island": "RI", "South Carolina": "SC", "South Dakota": "SD",
-    "Tennessee": "TN", "Texas": "TX", "Utah": "UT", "Vermont": "VT",
-    "Virgin Islands": "VI", "Virginia": "VA", "Washington": "WA",
-    "West Virginia": "WV", "Wisconsin": "WI", "Wyoming": "WY",
-    "America Samoas": "AS",
-}
-
-
-def default_state_names(spark: SparkSession) -> DataFrame:
-    """The default lookup as a (code, name) table."""
-    rows = [(code, name) for name, code in DEFAULT_STATE_CODES.items()]
-    return spark.createDataFrame(rows, STATE_NAMES)
-
+from casetally.schemas import STATE_PLACES
 
 def read_state_names(spark: SparkSession, path: str) -> DataFrame:
     """A (code, name) lookup table from Parquet."""

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from casetally.schemas import FEED
+from casetally.schemas import FEED, STATE_NAMES
 from casetally.sources.counters import as_counter_table
 
 # Wide counters: region, country, lat, long and four days. Includes a county
@@ -47,3 +47,31 @@ FEED_ROWS = [
 def feed(spark, rows=FEED_ROWS, checked=None):
     full = [(s, d, p, None, None, None, None, t, checked) for s, d, p, t in rows]
     return spark.createDataFrame(full, FEED)
+
+
+# State names and their two-letter codes, with the quirks of the feed's own list: DC is written "Washington, D.C.", AS is "America Samoas" and
+# Guam is absent.
+DEFAULT_STATE_CODES = {
+    "Alabama": "AL", "Alaska": "AK", "Arizona": "AZ", "Arkansas": "AR",
+    "California": "CA", "Colorado": "CO", "Connecticut": "CT", "Delaware": "DE",
+    "Washington, D.C.": "DC", "Florida": "FL", "Georgia": "GA", "Hawaii": "HI",
+    "Idaho": "ID", "Illinois": "IL", "Indiana": "IN", "Iowa": "IA",
+    "Kansas": "KS", "Kentucky": "KY", "Louisiana": "LA", "Maine": "ME",
+    "Maryland": "MD", "Massachusetts": "MA", "Michigan": "MI", "Minnesota": "MN",
+    "Mississippi": "MS", "Missouri": "MO", "Montana": "MT", "Nebraska": "NE",
+    "Nevada": "NV", "New Hampshire": "NH", "New Jersey": "NJ", "New Mexico": "NM",
+    "New York": "NY", "North Carolina": "NC", "North Dakota": "ND",
+    "Northern Mariana Islands": "MP", "Ohio": "OH", "Oklahoma": "OK",
+    "Oregon": "OR", "Palau": "PW", "Pennsylvania": "PA", "Puerto Rico": "PR",
+    "Rhode Island": "RI", "South Carolina": "SC", "South Dakota": "SD",
+    "Tennessee": "TN", "Texas": "TX", "Utah": "UT", "Vermont": "VT",
+    "Virgin Islands": "VI", "Virginia": "VA", "Washington": "WA",
+    "West Virginia": "WV", "Wisconsin": "WI", "Wyoming": "WY",
+    "America Samoas": "AS",
+}
+
+
+def default_state_names(spark):
+    """The default lookup as a (code, name) table."""
+    rows = [(code, name) for name, code in DEFAULT_STATE_CODES.items()]
+    return spark.createDataFrame(rows, STATE_NAMES)

@@ -3,8 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from casetally.plans import cases, dashboards, derived, testing
-from casetally.sources.lookups import default_state_names
-from tests.inputs import DAYS, feed, wide_tables
+from tests.inputs import DAYS, default_state_names, feed, wide_tables
 
 # Made-up selections: one area, a repeated one with a null member, and one that no row matches.
 SELECTIONS = [(1, "Washington"), (2, "Georgia"), (2, "Georgia"), (2, None), (2, "Washington"), (3, "washington ")]

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.plans import cases, derived, testing
-from casetally.sources.lookups import default_state_names
-from tests.inputs import DAYS, feed, wide_tables
+from tests.inputs import DAYS, default_state_names, feed, wide_tables
 
 
 @pytest.fixture(scope="module")

@@ -5,31 +5,31 @@ from casetally.plans import derived, totals_store
 from casetally.plans.incremental import CleanDataStore
 from casetally.plans.totals_store import DaysSinceStore
 from casetally.sources.counters import as_counter_table
-from casetally.sources.lookups import default_state_names
-from tests.inputs import wide_tables
+from tests.inputs import default_state_names, wide_tables
 from tests.reference import same_multiset
 
 
-def test_stop_before_the_manifest_then_old_values_again(spark, scratch, monkeypatch):
+def test_a_stopped_update_changes_nothing_and_is_run_again(spark, scratch, monkeypatch):
     tables, names = wide_tables(spark, ("conf",)), default_state_names(spark)
     revised = [t.with_frame(t.frame.withColumn("1/25/20", t.frame["1/25/20"] + 1)) for t in tables]
+    rows = lambda df: list(map(tuple, df.collect()))
     store = CleanDataStore(spark, f"{scratch}/store")
+    assert store.read().count() == 0
     store.update(tables, names)
-    write, calls = store.manifest.write, []
 
     def stopped(df):
-        calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        return write(df)
+        raise RuntimeError("stopped")
 
     monkeypatch.setattr(store.manifest, "write", stopped)
     with pytest.raises(RuntimeError, match="stopped"):
         store.update(revised, names)
     monkeypatch.undo()
-    assert store.update(tables, names)
-    assert same_multiset(list(map(tuple, store.read().collect())), list(map(tuple, derived.clean_data(tables, names).collect())))
+    assert same_multiset(rows(store.read()), rows(derived.clean_data(tables, names)))
     assert not store.update(tables, names)
+    for version in (revised, tables):
+        assert store.update(version, names)
+        assert same_multiset(rows(store.read()), rows(derived.clean_data(version, names)))
+        assert not store.update(version, names)
 
 
 def totals(tables):

@@ -10,8 +10,7 @@ from casetally import jobs
 from casetally.plans import derived, quality
 from casetally.plans.incremental import CleanDataStore
 from casetally.sources.counters import as_counter_table
-from casetally.sources.lookups import default_state_names
-from tests.inputs import wide_tables
+from tests.inputs import default_state_names, wide_tables
 
 
 def test_header_check(spark, data_dir):

@@ -10,7 +10,7 @@ import pytest
 from casetally.plans.corrections import corrected_trend_by_area, never_falling
 from casetally.plans.periods import affected_by_period, affected_summaries
 from casetally.sources.counters import as_counter_table
-from casetally.sources.lookups import default_state_names
+from tests.inputs import default_state_names
 
 IDS = "region string, country string, lat double, long double, "
 

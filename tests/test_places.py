@@ -8,7 +8,7 @@ import pytest
 
 from casetally.plans.places import nearest_state_for_unknown_codes, new_cases_nearby
 from casetally.sources.counters import as_counter_table
-from casetally.sources.lookups import default_state_names
+from tests.inputs import default_state_names
 
 
 def distance(a, b):

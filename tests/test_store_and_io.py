@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from casetally.plans import refresh
 from casetally.plans.export import export_and_verify, read_typed_csv, write_csv
-from casetally.sources.lookups import default_state_names
 from casetally.sources.store import SnapshotTable
 from pyspark.sql import types as T
-from tests.inputs import feed, wide_tables
+from tests.inputs import default_state_names, feed, wide_tables
 
 TRICKY = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
                        T.StructField("day", T.DateType()), T.StructField("x", T.DoubleType()),
@@ -120,8 +119,7 @@ def test_wide_csv_and_json_feed_readers(spark, scratch):
     from casetally.plans import derived
     from casetally.sources.counters import read_counters
     from casetally.sources.feed import read_feed_json
-    from casetally.sources.lookups import default_state_names
-
+    
     os.makedirs(f"{scratch}/wide")
     # made-up counters in the raw feed layout: M/D/YY headers, quoted regions with commas
     with open(f"{scratch}/wide/conf.csv", "w") as fh:

@@ -7,8 +7,8 @@ import random
 from casetally.plans import derived, refresh
 from casetally.schemas import FEED
 from casetally.sources.feed import feed_from_payloads
-from casetally.sources.lookups import default_state_names
 from casetally.streaming import jobs as streams
+from tests.inputs import default_state_names
 from tests.reference import same_multiset
 
 # made-up feed records arriving in two files; the second revises a day of the first
