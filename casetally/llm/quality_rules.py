@@ -86,6 +86,8 @@ def learnt_bands(good: DataFrame, least_words: int = 50, most_repeated: int = 50
     found = rows.groupingSets([["step"], []], "step").agg(
         F.grouping("step").alias("chunks"), F.count("*").alias("n"), edge("ratio", share), edge("ratio", 1 - share), edge("low", share), edge("high", 1 - share)).collect()
     limits = sorted((round(2 ** (r["step"] / 2)), r[3] - margin, r[4] + margin) for r in found if not r["chunks"] and r["n"] >= 50)
+    if limits:  # the first length stands for somewhat shorter texts as well
+        limits.insert(0, (int(limits[0][0] / 2**0.25), *limits[0][1:]))
     whole = next((r for r in found if r["chunks"] and r[5] is not None), None)
     return Bands(tuple(limits), (whole[5] - margin, whole[6] + margin) if whole else (0.0, np.inf))
 
