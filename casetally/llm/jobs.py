@@ -82,7 +82,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts, a digest of the plain finds, and all spans."""
     found = personal_data.personal_data(_table(spark, folder, "documents"))
-    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    kinds = F.array(*map(F.lit, personal_data.SPAN_KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 

@@ -1,7 +1,7 @@
 """Personal data: fixed patterns, and contexts learnt from them that find further identifiers.
 
 E-mail addresses, IP addresses, card and phone numbers of plain form are found by fixed
-patterns and serve as seeds. The words around them become lexical patterns. Spark then
+patterns, long keys and tokens by their mix of letters and digits; they serve as seeds. The words around them become lexical patterns. Spark then
 scores patterns by the share of known values among all identifiers that they surround, and
 new values by the best pattern that surrounds them, round after round. Values that a
 high-scoring pattern surrounds are reported beside the seeds.
@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from casetally.llm.tables import stored
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone"]  # found by fixed patterns
+SPAN_KINDS = [*KINDS, "secret"]
+SECRET = 4
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile("[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A long run of letters and digits that no word has: a key, a token or a digest.
+_SECRET = re.compile(r"(?<![\w/+=.-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{32,}(?![\w/+=.-])")
+_WORD = re.compile(r"""[^\s"'`=:,;()\[\]{}<>]+""")
 # Anything that may be an identifier: groups of digits, or letters with digits.
 _LIKE = re.compile(r"(?<![A-Za-z0-9])(?:\(?[0-9]{2,6}\)?(?:[ ./-]\(?[0-9]{2,6}\)?){1,5}|[A-Za-z0-9][A-Za-z0-9_./-]{3,61}[A-Za-z0-9])(?![A-Za-z0-9])")
 
@@ -75,18 +80,20 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The two words before, and the words on both sides; numbers in them count as 0."""
+    """The two words before, and the words on both sides; numbers in them count as 0, and quotes and signs between them do not count."""
     plain = lambda word: re.sub("[0-9]+", "0", word.lower())
-    before = [plain(w) for w in text[max(0, start - 80) : start].split()[-2:]]
-    after = [plain(w) for w in text[end : end + 40].split()[:1]]
+    before = [plain(w) for w in _WORD.findall(text[max(0, start - 80) : start])[-2:]]
+    after = [plain(w) for w in _WORD.findall(text[end : end + 40])[:1]]
     out = [f"{before[0]} {before[1]} _"] if len(before) == 2 else []
     return [*out, f"{before[-1]} _ {after[0]}"] if before and after else out
 
 
 def mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Every identifier of a text with its patterns; kind is null where only the context can tell."""
-    out = [{"start": a, "end": b, "kind": k, "value": text[a:b], "patterns": _patterns(text, a, b)} for a, k, b in base]
-    taken = [(a, b) for a, _, b in base]
+    secrets = [(m.start(), SECRET, m.end()) for m in _SECRET.finditer(text) if len(_DIGIT.findall(m.group())) >= 6] if _DIGIT.search(text) else []
+    seeds = [*base, *(s for s in secrets if not any(a < s[2] and s[0] < b for a, _, b in base))]
+    out = [{"start": a, "end": b, "kind": k, "value": text[a:b], "patterns": _patterns(text, a, b)} for a, k, b in seeds]
+    taken = [(a, b) for a, _, b in seeds]
     searches = [(_NAME_AT_HOST, bool(_HAS_AT.search(text)), 0), (_COLONS, ":" in text, 0), (_LIKE, bool(_DIGIT.search(text)), 3)]
     for like, possible, digits in searches:
         ordered, at, reached = sorted(taken), 0, 0
@@ -104,8 +111,8 @@ def _discovered(edges: DataFrame, known: DataFrame, rounds: int, support: int, c
     """value and kind of identifiers that trusted patterns surround."""
     scores = known.withColumn("score", F.lit(1.0))
     for _ in range(rounds):
-        sums = [F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(f"k{k}") for k in range(len(KINDS))]
-        best = F.greatest(*[F.struct(F.col(f"k{k}").alias("sum"), F.lit(k).alias("kind")) for k in range(len(KINDS))])
+        sums = [F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(f"k{k}") for k in range(len(SPAN_KINDS))]
+        best = F.greatest(*[F.struct(F.col(f"k{k}").alias("sum"), F.lit(k).alias("kind")) for k in range(len(SPAN_KINDS))])
         patterns = edges.join(scores, "value", "left").groupBy("pattern").agg(F.count("*").alias("n"), *sums).select("pattern", "n", best.alias("best"))
         trusted = patterns.where((F.col("best.sum") >= support) & (F.col("best.sum") >= confidence * F.col("n"))).select("pattern", (F.col("best.sum") / F.col("n")).alias("score"), "best.kind")
         new = edges.join(trusted, "pattern").groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).join(known, "value", "left_anti")
@@ -122,7 +129,7 @@ def personal_data(docs: DataFrame, rounds: int = 2, support: int = 4, confidence
     Takes doc_id and text of each row (other columns are ignored); null texts are
     empty. Returns doc_id, n_email, n_ip, n_card, n_phone (of the fixed patterns), base and
     spans: arrays of (start, kind, end) in characters, end exclusive, where kind is a
-    position in KINDS. One row per input row.
+    position in SPAN_KINDS. One row per input row.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +155,7 @@ def personal_data(docs: DataFrame, rounds: int = 2, support: int = 4, confidence
     edges = stored(each.select("value", F.explode("patterns").alias("pattern")).distinct())
     known = each.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
     new = each.where("kind is null").drop("kind").join(_discovered(edges, known, rounds, support, confidence), "value")
+    new = new.select("row", "start", "kind", "end").union(each.where(F.col("kind") == SECRET).select("row", "start", "kind", "end"))
     added = new.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(f"array<{span}>"))))
     counts = [F.expr(f"size(filter(base, s -> s.kind = {k}))").cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
@@ -168,7 +176,7 @@ def masked(docs: DataFrame) -> DataFrame:
                 parts, done = [], 0
                 for s in found:
                     if s["start"] >= done:
-                        parts += [text[done : s["start"]], f"[{KINDS[s['kind']].upper()}]"]
+                        parts += [text[done : s["start"]], f"[{SPAN_KINDS[s['kind']].upper()}]"]
                     done = max(done, s["end"])
                 text = "".join(parts) + text[done:]
             out.append(text)
