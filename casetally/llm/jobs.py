@@ -64,8 +64,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document, and whether the rules keep it; good documents outside a held-out third set the limits of compression."""
     docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return quality_rules.quality_rules(docs, quality_rules.learnt_bands(docs.where(_share(3) != 1).join(good, "doc_id", "left_semi")))
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return quality_rules.quality_rules(docs, quality_rules.learnt_bands(docs.where(_share(3) != 1), good))
 
 
 def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:

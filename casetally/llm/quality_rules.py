@@ -58,8 +58,10 @@ def _chunk_ratios(data: bytes, compress) -> Iterator[float]:
             yield len(compress(data[at : at + CHUNK])) / CHUNK
 
 
-def learnt_bands(good: DataFrame, least_words: int = 50, most_repeated: int = 50, share: float = 0.001, margin: float = 0.01) -> Bands:
-    """Limits measured on all texts of `good` documents that pass the counts.
+def learnt_bands(docs: DataFrame, good: DataFrame, least_words: int = 50, most_repeated: int = 50, share: float = 0.001, margin: float = 0.01) -> Bands:
+    """Limits measured on all documents whose doc_id is in `good`, if they pass the counts.
+
+    Texts are measured where they are read; only their measures meet the ids.
 
     For each length (two steps for every doubling), all but a `share` of the texts on either side lie within the limits, widened by
     `margin`; the same holds for the chunks. Lengths of fewer than 50 texts take the limits of their neighbours.
@@ -72,16 +74,17 @@ def learnt_bands(good: DataFrame, least_words: int = 50, most_repeated: int = 50
             for part in slices(batch):
                 found, rows = counts(part["text"]), []
                 failed = _base_failed(found, least_words, most_repeated)
-                for text, bad in zip(part["text"], failed, strict=True):
+                for doc_id, text, bad in zip(part["doc_id"].to_pylist(), part["text"], failed, strict=True):
                     data = b"" if bad else (text.as_py() or "").encode()
                     if data:
                         chunks = list(_chunk_ratios(data, compress)) or [None]
-                        rows.append({"size": len(data), "ratio": len(compress(data)) / len(data), "low": min(chunks), "high": max(chunks)})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema({"size": pa.int64(), "ratio": pa.float64(), "low": pa.float64(), "high": pa.float64()}))
+                        rows.append({"doc_id": doc_id, "size": len(data), "ratio": len(compress(data)) / len(data), "low": min(chunks), "high": max(chunks)})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "ratio": pa.float64(), "low": pa.float64(), "high": pa.float64()}))
 
-    rows = good.select(F.col("text").cast("string").alias("text")).mapInArrow(measured, "size long, ratio double, low double, high double")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = texts.mapInArrow(measured, "doc_id long, size long, ratio double, low double, high double")
     edge = lambda column, at: F.percentile_approx(column, F.lit(at), F.lit(10_000))
-    rows = rows.withColumn("step", F.round(F.log2("size") * 2))
+    rows = rows.join(good.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("step", F.round(F.log2("size") * 2))
     # One row for each length step and one for all chunks: a few dozen.
     found = rows.groupingSets([["step"], []], "step").agg(
         F.grouping("step").alias("chunks"), F.count("*").alias("n"), edge("ratio", share), edge("ratio", 1 - share), edge("low", share), edge("high", 1 - share)).collect()
