@@ -23,16 +23,29 @@ def grouped(docs: DataFrame, *more) -> DataFrame:
                        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)).alias("group"))
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 on in the fewest bytes each; the first byte says how many."""
+_PLANES = 128  # added to the first byte where all lowest bytes come first, then the next ones
+
+
+def packed(values: np.ndarray, planes: bool = False) -> bytes:
+    """Whole numbers from 0 on in the fewest bytes each; the first byte says how many.
+
+    With planes, numbers that are mostly small compress well beside a few large ones.
+    """
     most = int(values.max()) if len(values) else 0
     width = max(1, (most.bit_length() + 7) // 8)
     whole = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)
+    if planes and width > 1:
+        return bytes([width + _PLANES]) + whole[:, :width].T.tobytes()
     return bytes([width]) + whole[:, :width].tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
     width = data[0]
+    if width > _PLANES:
+        parts = np.frombuffer(data, np.uint8, offset=1).reshape(width - _PLANES, -1)
+        whole = np.zeros((parts.shape[1], 8), np.uint8)
+        whole[:, : len(parts)] = parts.T
+        return whole.view("<u8").reshape(-1)
     if width in (1, 2, 4, 8):
         return np.frombuffer(data, f"<u{width}", offset=1)
     whole = np.zeros(((len(data) - 1) // width, 8), np.uint8)
