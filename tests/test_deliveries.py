@@ -11,7 +11,9 @@ import pytest
 
 from casetally import jobs
 from casetally.plans import deliveries, reference_sql
+from casetally.sources.deliveries import file_lines
 from casetally.streaming.jobs import landed_files_stream_totals
+from tests.inputs import default_state_names
 from tests.reference import same_multiset
 
 
@@ -127,3 +129,18 @@ def test_daily_tests_from_responses(spark, data_dir, size):
     expected = con.execute(reference_sql.query("states_daily_tests")).fetchall()
     found = jobs.states_daily_tests_from_responses(spark, folder).collect()
     assert same_multiset(list(map(tuple, found)), expected)
+
+
+def heavy_filters(df):
+    """Filters of a plan that split lines into fields."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter " in line and "regexp_extract_all" in line]
+
+
+def test_headers_and_lines_are_each_read_once(spark):
+    files = spark.createDataFrame([("conf", "a,b,c,d,1/22/20,1/23/20\nX,Y,1,2,3,4\n")], "var_name string, content string").repartition(1)
+    lines = file_lines(files)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    # The plan runs from its end upwards: dates are parsed below the step that makes a row of each line.
+    assert "gettimestamp" not in plan[:plan.index("explode(lines")] and "gettimestamp" in plan
+    assert not heavy_filters(deliveries.clean_data_from_files(files, default_state_names(spark)))
