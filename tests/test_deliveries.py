@@ -144,3 +144,8 @@ def test_headers_and_lines_are_each_read_once(spark):
     # The plan runs from its end upwards: dates are parsed below the step that makes a row of each line.
     assert "gettimestamp" not in plan[:plan.index("explode(lines")] and "gettimestamp" in plan
     assert not heavy_filters(deliveries.clean_data_from_files(files, default_state_names(spark)))
+
+
+def test_country_totals_split_no_line_in_a_filter(spark):
+    files = spark.createDataFrame([("conf", "a,b,c,d,1/22/20,1/23/20\nX,Y,1,2,3,4\n")], "var_name string, content string").repartition(1)
+    assert not heavy_filters(deliveries.country_totals(files))
