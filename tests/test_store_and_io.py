@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.plans import refresh
 from casetally.plans.export import export_and_verify, read_typed_csv, write_csv
-from casetally.sources.store import SnapshotTable
+from casetally.sources.store import SnapshotTable, write_folders
 from pyspark.sql import types as T
 from tests.inputs import default_state_names, feed, wide_tables
 
@@ -143,3 +143,17 @@ def test_wide_csv_and_json_feed_readers(spark, scratch):
     tests = derived.states_daily_tests(fed, default_state_names(spark)).orderBy("date").collect()
     assert [r.daily_new_tst_rcrd for r in tests] == [None, 80]
     assert tests[0].dateChecked == dt.datetime(2020, 3, 1, 21, 13)
+
+
+def test_each_folder_reads_its_own_part_alone(spark, scratch):
+    part = lambda name, value: spark.range(3).select(F.lit(name).alias("var_name"), value.cast("bigint").alias("var"))
+    unread = part("death", F.raise_error(F.lit("read for another metric")))
+    write_folders(part("conf", F.col("id")).union(unread), f"{scratch}/t", "var_name", ["conf"])
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("var_name", "var").collect()) == [("conf", i) for i in range(3)]
+
+
+def test_stored_clean_data_needs_no_sort(spark, scratch, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", lambda *_: pytest.fail("partitionBy sorts all long rows"))
+    tables = wide_tables(spark)
+    stored = refresh.store_clean_data(spark, scratch, tables, default_state_names(spark))
+    assert stored.groupBy("var_name").count().orderBy("var_name").collect() == [("conf", 40), ("death", 40)]
