@@ -8,7 +8,7 @@ from casetally.plans import derived, refresh
 from casetally.schemas import FEED
 from casetally.sources.feed import feed_from_payloads
 from casetally.streaming import jobs as streams
-from tests.inputs import default_state_names
+from tests.inputs import default_state_names, wide_tables
 from tests.reference import same_multiset
 
 # made-up feed records arriving in two files; the second revises a day of the first
@@ -78,3 +78,8 @@ def test_daily_tests_follow_answers_in_any_order(spark, scratch):
         landed = spark.read.parquet(landing).where("status = 200")
         assert same_multiset(found, list(map(tuple, derived.states_daily_tests(feed_from_payloads(landed), names).collect())))
     assert sorted(run(), key=str) == sorted(found, key=str)
+
+
+def test_long_rows_come_from_compiled_columns(spark):
+    plan = streams.counters_long(wide_tables(spark, ["conf"])[0].frame, "conf")._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" in plan and "transform(" not in plan  # functions over whole arrays are interpreted for each value
