@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.plans import refresh
-from casetally.plans.export import export_and_verify, read_typed_csv, write_csv
+from casetally.plans.export import export_and_verify, multiset_sums, read_typed_csv, write_csv
 from casetally.sources.store import SnapshotTable, write_folders
 from pyspark.sql import types as T
 from tests.inputs import default_state_names, feed, wide_tables
@@ -40,6 +40,17 @@ def test_csv_quotes_tabs_and_an_empty_table_has_its_header(spark, scratch):
     assert read_typed_csv(spark, f"{scratch}/empty", df.schema).count() == 0
 
 
+def test_csv_parts_are_compressed_and_rows_compare_in_any_order(spark, scratch):
+    rows = [(1, None), (None, "1"), (2, "a"), (2, "a"), (3, "b")]
+    sums = lambda data: multiset_sums(spark.createDataFrame(data, "id long, text string")).first()
+    write_csv(spark.createDataFrame(rows, "id long, text string"), f"{scratch}/t")
+    files = spark.read.format("binaryFile").load(f"{scratch}/t").select("path").collect()
+    assert files and all(f.path.endswith(".gz") for f in files)
+    assert sums(rows) == sums(rows[::-1])
+    assert sums(rows) != sums([*rows[:3], rows[4], rows[4]])  # as many rows, another one repeated
+    assert sums([(1, None)]) != sums([(None, "1")])
+
+
 def test_snapshot_replaces_whole(spark, scratch):
     table = SnapshotTable(spark, f"{scratch}/snap")
     assert not table.exists()
