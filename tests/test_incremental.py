@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casetally.plans import derived, totals_store
@@ -32,6 +33,17 @@ def test_a_stopped_update_changes_nothing_and_is_run_again(spark, scratch, monke
         assert not store.update(version, names)
 
 
+def test_months_are_written_without_sorting_long_rows(spark, scratch, monkeypatch):
+    def sorted_write(*columns):
+        raise AssertionError("partitionBy sorts all rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorted_write)
+    tables, names = wide_tables(spark), default_state_names(spark)
+    store = CleanDataStore(spark, f"{scratch}/store")
+    assert store.update(tables, names)
+    assert same_multiset(list(map(tuple, store.read().collect())), list(map(tuple, derived.clean_data(tables, names).collect())))
+
+
 def totals(tables):
     return list(map(tuple, derived.days_since_from_counters(tables).collect()))
 
