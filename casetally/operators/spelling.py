@@ -37,7 +37,11 @@ def closest_names(asked: DataFrame, known: DataFrame, within: str, name: str, st
         met = looked.join(pieces, [within, "_i", "_length", "_piece"]).select(within, name, "_asked", "closest", "_known").distinct()
         parts.append(_best(met, within, name).where(F.col("distance") <= edits))
         left = left.join(parts[-1].select(within, name), [within, name], "left_anti")
-    parts.append(_best(left.join(names, within, "left"), within, name))
+    # A large group would be one task's work, so its known names are dealt into shares, and each asked name meets every share.
+    shares = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = names.withColumn("_share", F.pmod(F.xxhash64("closest"), F.lit(shares)).cast("int")).repartition(shares, within, "_share")
+    asking = left.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).repartition(shares, within, "_share")
+    parts.append(_best(asking.join(dealt, [within, "_share"], "left"), within, name))
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)

@@ -40,6 +40,14 @@ def test_closest_names_equal_all_comparisons(spark):
     assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
 
 
+def test_names_of_one_large_group_are_compared_in_several_tasks(spark):
+    known = spark.range(400).selectExpr("'X' AS country", "concat('place', id * id * 7919) AS region")
+    asked = spark.createDataFrame([("X", "nothing like the others at all")], "country string, region string")
+    plan = closest_names(asked, known, "country", "region")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(country" in plan and "_share" in plan
+    assert closest_names(asked, known, "country", "region").count() == 1
+
+
 IDS = "region string, country string, lat double, long double, "
 
 
