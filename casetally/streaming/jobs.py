@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from casetally.operators.analysis import sum_or_null
 from casetally.operators.reshape import explode_packed, union_all
 from casetally.plans.deliveries import country_totals
 from casetally.plans.derived import daily_tests
@@ -146,15 +147,28 @@ def landed_files_stream_totals(spark: SparkSession, folder: str, pattern: str, s
                                name: str = "country_totals", max_files: int | None = None) -> DataFrame:
     """Keeps country totals per metric and day current as CSV files of the counters land.
 
-    The checkpointed state holds one sum per country, metric and day, so later files may bring new days,
-    and a batch that runs again after a stop counts once. Each trigger stores all totals as one snapshot.
+    Each batch adds the totals of its own files to those that the batch before it stored, so later files may bring new days.
+    Totals are stored under the number of their batch: one that runs again after a stop starts from the same totals and counts once.
     """
-    totals = country_totals(landed_stream(spark, folder, pattern, max_files=max_files))
-    table = SnapshotTable(spark, f"{store_root}/{name}")
-    query = (totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.write(batch))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read(["country", "var_name", "date", "var", "reporting"])
+    base, keys = f"{store_root}/{name}", ["country", "var_name", "date"]
+
+    def stored(before: float = float("inf")) -> SnapshotTable | None:
+        """The totals of the newest batch with a smaller number."""
+        tables = (SnapshotTable(spark, f"{base}/{n}") for n in reversed(list_dirs(spark, base)) if n.isdigit() and int(n) < before)
+        return next((t for t in tables if t.exists()), None)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals, earlier = country_totals(batch), stored(batch_id)
+        if earlier:
+            totals = totals.unionByName(earlier.read()).groupBy(*keys).agg(sum_or_null("var").alias("var"), F.sum("reporting").alias("reporting"))
+        SnapshotTable(spark, f"{base}/{batch_id:09d}").write(totals)
+
+    files = landed_stream(spark, folder, pattern, max_files=max_files)
+    files.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/by_batch").trigger(availableNow=True).start().awaitTermination()
+    table = stored()
+    if table is None:
+        raise FileNotFoundError(f"no stored totals under {base}")
+    return table.read([*keys, "var", "reporting"])
 
 
 def _latest_records(key: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:

@@ -3,6 +3,7 @@
 import collections
 import csv
 import datetime as dt
+import glob
 import io
 import os
 
@@ -116,6 +117,22 @@ def test_totals_stream_goes_on_with_new_days(spark, scratch):
     assert run() == [("Italy", "conf", dt.date(2020, 1, 1), 7, 2), ("Italy", "conf", dt.date(2020, 1, 2), 5, 1)]
 
 
+def test_totals_stream_counts_a_repeated_batch_once(spark, scratch):
+    """A batch that was stored but not committed runs again; the stored table is all that the stream keeps."""
+    rows = [("conf", f"a,b,c,d,1/{day}/20\n,Italy,1,2,3\n,,1,2,") for day in (1, 1, 2)]
+    for row in rows:
+        spark.createDataFrame([row], "var_name string, content string").coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    run = lambda: landed_files_stream_totals(spark, f"{scratch}/landing", "*.parquet", f"{scratch}/store", f"{scratch}/state", max_files=1).collect()
+    first, second = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    expected = [("Italy", "conf", first, 6, 2), ("Italy", "conf", second, 3, 1), (None, "conf", first, None, 0), (None, "conf", second, None, 0)]
+    assert same_multiset(list(map(tuple, run())), expected)
+    last = max(glob.glob(f"{scratch}/state/**/commits/*", recursive=True))
+    os.remove(last)
+    os.remove(f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc")
+    assert same_multiset(list(map(tuple, run())), expected)
+    assert not glob.glob(f"{scratch}/state/**/state/*", recursive=True)
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_daily_tests_from_responses(spark, data_dir, size):
     folder = f"{data_dir}/{size}"
@@ -146,6 +163,12 @@ def test_headers_and_lines_are_each_read_once(spark):
     assert not heavy_filters(deliveries.clean_data_from_files(files, default_state_names(spark)))
 
 
+def test_files_are_dealt_out_before_their_lines_are_split(spark):
+    files = spark.range(1).selectExpr("'conf' AS var_name", "concat('a,b,c,d,1/22/20\n,Y,1,2,', id) AS content")
+    plan = file_lines(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan[plan.index("RepartitionByExpression"):]
+
+
 def test_country_totals_split_no_line_in_a_filter(spark):
     files = spark.createDataFrame([("conf", "a,b,c,d,1/22/20,1/23/20\nX,Y,1,2,3,4\n")], "var_name string, content string").repartition(1)
     assert not heavy_filters(deliveries.country_totals(files))
