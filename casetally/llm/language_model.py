@@ -2,8 +2,8 @@
 
 Every word of the training texts enters the restaurant of its context, the word before it. Each
 new table there sends a customer on to the one restaurant that all contexts share. Customers are
-seated by Gibbs sampling: in every sweep some customers of each pair of words leave their tables and
-sit down again, given all others. Probabilities are means over the sweeps.
+seated by Gibbs sampling: in every sweep all customers of each pair of words leave their tables and
+sit down again, given all other pairs. Probabilities are means over the sweeps.
 
 Texts are read once and kept as blocks of word numbers. The blocks ask for the corpus counts
 of their pairs; each pair that occurs more than once is then seated by one block that holds it, and only
@@ -16,6 +16,7 @@ word's probability is the mean over the sweeps, each given only the words before
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Iterator
 
@@ -34,9 +35,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT, STRENGTH = (0.6, 0.85), (30.0, 8.0)  # of a text's restaurant and of those of its contexts
 SHARED_DISCOUNT, SHARED_STRENGTH = 0.7, 3.0  # of the corpus restaurants of contexts
 OWN = 0.5  # share of new tables that draw from the text itself
-MOVES = 2  # customers of each pair who sit down anew in a sweep
 BLOCK = 16 << 20  # text bytes handled at once; a longer text makes a longer block
-PART = 1 << 15  # tokens of the texts that are scored at once
+PART = 1 << 15  # tokens of the texts that are scored at once, and pairs that are seated at once
 RANGE = 4 << 20  # tokens for each range of keys that one task sums
 
 _BLOCKS = pa.schema([("block", pa.int64()), ("n", pa.int64()), ("known", pa.binary()), ("words", pa.binary()),
@@ -94,7 +94,7 @@ def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
 def tables_of(keys: np.ndarray, counts: np.ndarray, mass: np.ndarray, seed: int) -> np.ndarray:
     """Tables of each pair where its `counts` customers sat down one by one; `mass` is the weight of a new table.
 
-    Gibbs sampling starts from here, so frequent pairs begin near their usual number of tables.
+    A start for `Seating`, so that frequent pairs begin near their usual number of tables.
     """
     tables = (counts > 0).astype(np.int64)
     at = np.flatnonzero((counts > 1) & (mass > 0))
@@ -149,7 +149,10 @@ def adapted(words: np.ndarray, document: np.ndarray, shares: np.ndarray, general
 
 
 class Seating:
-    """The tables of pairs with three or more customers each, with the number of customers at every table."""
+    """The tables of pairs with the number of customers at every table, for moving single customers.
+
+    The plain way that `reseated` shortens, and the measure for it.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, tables: np.ndarray, moves: int, seed: int):
         self.keys, self.counts, self.tables, self.used, self.draw = keys, counts, tables.copy(), tables.copy(), (seed << 32) + (1 << 31)
@@ -185,6 +188,84 @@ class Seating:
         self.tables += opens
 
 
+EXACT = 256  # customers up to which the ways to seat them are counted one by one
+
+
+@functools.cache
+def _ways() -> np.ndarray:
+    """log(ways to seat so many customers at one table less / ways at this number of tables), by customers and tables.
+
+    Ways are weighted by the sizes of their tables, as in the restaurants of the corpus.
+    """
+    tables = np.arange(EXACT + 1)
+    out, ways = np.full((EXACT + 1, EXACT + 1), np.inf), np.where(tables == 1, 0.0, -np.inf)
+    for seated in range(1, EXACT + 1):
+        out[seated, 2 : seated + 1] = ways[1:seated] - ways[2 : seated + 1]
+        joined = np.where(tables <= seated, ways + np.log(np.maximum(seated - SHARED_DISCOUNT * tables, 1e-9)), -np.inf)
+        ways = np.logaddexp(joined, np.roll(ways, 1))
+    return out
+
+
+@functools.cache
+def _limit() -> tuple[np.ndarray, np.ndarray]:
+    """The same for many customers: a correction that depends on the logarithm of the customers for each table alone.
+
+    Table sizes have the generating function g(z) = 1 - (1 - z)^discount, and z is chosen so that their mean is z g'(z) / g(z).
+    """
+    half = np.geomspace(1e-60, 0.5, 3000)
+    z, rest = np.concatenate([half[half > 1e-9], 1 - half[::-1]]), np.concatenate([1 - half[half > 1e-9], half[::-1]])
+    log_g = np.log(-np.expm1(SHARED_DISCOUNT * np.where(z < 0.5, np.log1p(-np.minimum(z, 0.5)), np.log(rest))))
+    return np.log(z * SHARED_DISCOUNT) + (SHARED_DISCOUNT - 1) * np.log(rest) - log_g, log_g
+
+
+def _gain(tables: np.ndarray, counts: np.ndarray, others: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """How much likelier so many tables (two or more) are than one less, as a logarithm. It falls with the tables."""
+    few, many = np.flatnonzero(counts <= EXACT), np.flatnonzero(counts > EXACT)
+    ways = np.empty(len(tables))
+    ways[few] = _ways()[counts[few], tables[few]]
+    before = tables[many] - 1
+    ways[many] = np.log(SHARED_DISCOUNT * before) - np.interp(np.log(counts[many] / before), *_limit())
+    return np.log((SHARED_STRENGTH + SHARED_DISCOUNT * (others + tables - 1)) * share) - ways
+
+
+def reseated(keys: np.ndarray, counts: np.ndarray, others: np.ndarray, share: np.ndarray, draw: int) -> np.ndarray:
+    """Tables of each pair after all of its customers have left and sat down again, given all other pairs.
+
+    Drawn at once from the distribution of the number of tables, so the work does not grow with the customers.
+    `others` are the tables of other pairs with the same context, `share` is the word's probability above.
+    """
+    out = np.empty(len(keys), np.int64)
+    for at in range(0, len(keys), PART):  # few pairs at a time stay in the processor's cache
+        part = slice(at, at + PART)
+        out[part] = _drawn(counts[part], others[part], share[part], uniform(keys[part], draw))
+    return out
+
+
+def _drawn(counts: np.ndarray, others: np.ndarray, share: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """The number of tables of each pair at a chance from 0 to 1 along its distribution."""
+    low, high = np.ones(len(counts), np.int64), counts.astype(np.int64)  # the likeliest number lies between
+    at = np.flatnonzero(low < high)
+    while len(at):
+        middle = (low[at] + high[at] + 1) // 2
+        up = _gain(middle, counts[at], others[at], share[at]) > 0
+        low[at], high[at] = np.where(up, middle, low[at]), np.where(up, high[at], middle - 1)
+        at = at[low[at] < high[at]]
+    reach = np.ceil((6 * np.sqrt(low) + 8) / (1 - np.minimum(share, 0.9))).astype(np.int64)  # numbers further off have no weight
+    first, last = np.maximum(low - reach, 1), np.minimum(low + reach, counts)
+    size = last - first + 1
+    start = np.cumsum(size) - size
+    pair = np.repeat(np.arange(len(counts)), size)
+    tables = np.arange(len(pair)) - start[pair] + first[pair]
+    gain = np.zeros(len(pair))
+    inner = np.flatnonzero(tables > first[pair])
+    gain[inner] = _gain(tables[inner], counts[pair[inner]], others[pair[inner]], share[pair[inner]])
+    total = np.cumsum(gain)
+    weight = np.cumsum(np.exp(total - total[start + low - first][pair]))
+    before = np.where(start > 0, weight[start - 1], 0)
+    place = before + chance * (weight[start + size - 1] - before)
+    return np.clip(np.searchsorted(weight, place, "right") - start + first, first, last)
+
+
 def _gaps(keys: np.ndarray) -> bytes:
     """Sorted keys, packed as differences."""
     return exchange.packed(np.diff(keys, prepend=np.uint64(0)))
@@ -215,10 +296,9 @@ class _Block:
         self.id, self.doc_id, self.held_out = row["block"], row["doc_id"], np.array(row["held_out"], bool)
         self.known, self.at, self.sizes = _keys(row["known"]), _whole(row["words"]), _whole(row["sizes"])
         self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.words = self.known[self.at]
         before = np.roll(self.at, 1)
         before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.known, END)
-        self.pairs, first, self.pair = np.unique(pairs(self.words, self.known[before]), return_index=True, return_inverse=True)
+        self.pairs, first, self.pair = np.unique(pairs(self.known[self.at], self.known[before]), return_index=True, return_inverse=True)
         self.word, self.context = self.at[first], before[first]
 
 
@@ -277,21 +357,11 @@ def _seated(keys: np.ndarray, counts: np.ndarray, word: np.ndarray, context: np.
     A state holds what the sweep before left in all restaurants: the tables of each word, those of each context, and the sums over words.
     The same pair gets the same tables in every block.
     """
-    out, many = [np.ones(len(keys), np.int64)], np.flatnonzero(counts > 2)
+    out = [np.ones(len(keys), np.int64)]
     for step, (tables, follows, sums) in enumerate(states):
         others, rest = follows[context] - out[-1], tables[word] - out[-1]
         share = _shares(rest, sums) / np.where(rest > 0, 1, 1 + sums[1])  # a word without other tables is one of all words
-        # Of two customers, either one leaves the other alone at a table, so one move forgets how they sat.
-        new = (SHARED_STRENGTH + SHARED_DISCOUNT * (others + 1)) * share
-        now = 1 + (uniform(keys, (seed << 32) + (1 << 30) + step) * (1 - SHARED_DISCOUNT + new) < new)
-        others, share = others[many], share[many]
-        if not step:
-            start = tables_of(keys[many], counts[many], (SHARED_STRENGTH + SHARED_DISCOUNT * others) * share, seed)
-            seating = Seating(keys[many], counts[many], start, MOVES * len(states), seed)
-        for _ in range(MOVES):
-            seating.move(others, share)
-        now[many] = seating.tables
-        out.append(now)
+        out.append(reseated(keys, counts, others, share, (seed << 32) + (1 << 30) + step))
     return out
 
 
@@ -372,7 +442,7 @@ def text_scores(docs: DataFrame, held_out: Column, sweeps: int = 2, seed: int =
         while low < len(mean):  # few texts at a time stay in the processor's cache
             high = int(ends[max(np.searchsorted(ends, low + PART, "right") - 1, np.searchsorted(ends, low, "right"))])
             own = slice(low, high)
-            mean[own] = adapted(block.words[own], block.document[own], shares[block.at[own]], general[block.pair[own]], sweeps=3, seed=seed)
+            mean[own] = adapted(block.known[block.at[own]], block.document[own], shares[block.at[own]], general[block.pair[own]], sweeps=3, seed=seed)
             low = high
         count, size = counts[block.at], len(block.sizes)
         add = lambda values: np.bincount(block.document, values, size)

@@ -250,6 +250,22 @@ def test_reseating_keeps_the_exact_distribution_of_tables():
     assert np.bincount(seating.tables, minlength=count + 1)[1:] / n == pytest.approx(exact / exact.sum(), abs=0.015)
 
 
+@pytest.mark.parametrize(("count", "others", "share"), [(2, 7, 0.2), (5, 7, 0.2), (40, 300, 0.02), (40, 0, 0.7), (256, 40, 0.1), (257, 40, 0.1), (900, 3000, 0.05), (900, 2, 1e-6)])
+def test_one_sweep_reseats_all_customers(count, others, share):
+    """Numbers of tables after a single sweep are as likely as summing over all ways to seat the customers says."""
+    n, discount, strength = 20000, language_model.SHARED_DISCOUNT, language_model.SHARED_STRENGTH
+    tables, ways = np.arange(1, count + 1), np.where(np.arange(count) == 0, 0.0, -np.inf)
+    for seated in range(1, count):
+        joined = np.where(tables <= seated, ways + np.log(np.maximum(seated - discount * tables, 1e-9)), -np.inf)
+        ways = np.logaddexp(joined, np.concatenate([[-np.inf], ways[:-1]]))
+    exact = ways + np.cumsum(np.log((strength + discount * (others + tables - 1)) * share))
+    exact = np.exp(exact - exact.max())
+    exact /= exact.sum()
+    keys = np.random.default_rng(3).integers(0, 2**64, n, np.uint64)
+    found = language_model.reseated(keys, np.full(n, count), np.full(n, others), np.full(n, share), 1)
+    assert np.abs(np.cumsum(np.bincount(found, minlength=count + 1)[1:] / n) - np.cumsum(exact)).max() < 0.02
+
+
 def test_packed_numbers_of_every_width():
     for width in range(1, 9):
         values = np.array([0, 1, 256**width - 1], np.uint64)
